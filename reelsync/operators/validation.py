@@ -1,6 +1,7 @@
 """Record validation: split a table into valid rows and rejects with reasons.
 
-A rule is ``(code, failing_condition)``. Every failing rule of a row is
+A rule is ``(code, failing_condition)``, the condition being a function
+that builds the Column (rules are declared before any session exists). Every failing rule of a row is
 reported, as an ascending distinct array of codes, so one pass over the data
 gives the full picture instead of stopping at the first bad row. Rejects keep
 the raw record as JSON with nulls present.
@@ -15,12 +16,12 @@ from reelsync import schemas
 from reelsync.functions.ids import canonical_uuid, is_uuid
 
 
-def _null(c: str) -> Column:
-    return F.col(c).isNull()
+def _null(c: str):
+    return lambda: F.col(c).isNull()
 
 
-def _bad_id(c: str = "id") -> Column:
-    return F.col(c).isNull() | ~F.coalesce(is_uuid(c), F.lit(False))
+def _bad_id(c: str = "id"):
+    return lambda: F.col(c).isNull() | ~F.coalesce(is_uuid(c), F.lit(False))
 
 
 # Rules a record must pass to become a document.
@@ -44,7 +45,7 @@ class InvalidRecordsError(ValueError):
 
 def reasons(rules) -> Column:
     """Ascending distinct codes of the rules a row fails; empty when valid."""
-    flagged = F.array(*[F.when(cond, F.lit(code)) for code, cond in rules])
+    flagged = F.array(*[F.when(cond(), F.lit(code)) for code, cond in rules])
     return F.array_sort(F.array_distinct(F.array_compact(flagged)))
 
 
