@@ -283,10 +283,17 @@ def _float32(c: str):
     return F.when(F.abs(x) <= F.lit(_FLOAT32_MAX), x.cast("float"))
 
 
-def typed_value_overflows(films: DataFrame) -> DataFrame:
-    """Films whose rating or price does not fit a 32-bit float."""
+def typed_value_overflows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Valid films whose rating or price does not fit a 32-bit float.
+
+    These are the values ``project_typed_values`` leaves null instead of
+    turning them into infinity.
+    """
+    prepare(spark)
+    films = read_table(spark, source_dir, "film_work")
+    valid, _ = split_valid(films, FILM_DOCUMENT_RULES, "movies", FILM_COLUMNS)
     big = F.lit(_FLOAT32_MAX)
-    return films.where((F.abs("rating") > big) | (F.abs("price") > big))
+    return valid.where((F.abs("rating") > big) | (F.abs("price") > big)).select("id", "rating", "price")
 
 
 # ----------------------------------------------------- stored documents

@@ -15,6 +15,7 @@ fresh folder under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -180,11 +181,13 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
     else:
         movies = merge_film_feeds_changed_only(kv, old)
         movie_rejects = None
-    versions = {
-        "movies": target.store.upsert("movies", movies),
-        "genres": target.store.upsert("genres", outs["genre"].documents),
-        "persons": target.store.upsert("persons", outs["person"].documents),
-    }
+    # The three collections are independent: their upserts run as concurrent
+    # Spark jobs, and the cycle moves on only when all of them are published.
+    deltas = {"movies": movies, "genres": outs["genre"].documents,
+              "persons": outs["person"].documents}
+    with ThreadPoolExecutor(max_workers=len(deltas)) as pool:
+        futures = {name: pool.submit(target.store.upsert, name, d) for name, d in deltas.items()}
+        versions = {name: f.result() for name, f in futures.items()}
     rejects = outs["genre"].rejects.unionByName(outs["person"].rejects)
     if movie_rejects is not None:
         rejects = movie_rejects.unionByName(rejects)
@@ -192,7 +195,6 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
         rejects = (outs["filmwork_fw"].rejects.unionByName(outs["filmwork_g"].rejects)
                    .unionByName(outs["filmwork_p"].rejects).dropDuplicates(["collection", "id"])
                    .unionByName(rejects))
-    target.write_rejects(rejects)
     sel = {f: o.selection for f, o in outs.items()}
     cur = new_cursor_rows(spark, old, sel)
     counts = None
@@ -203,7 +205,13 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
     table = (cur.join(F.broadcast(selected), "feed", "left")
              .select("feed", F.col("old").alias("old_cursor"), F.col("cursor").alias("new_cursor"),
                      F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected")))
-    target.tables.write("cycle_report", table)
+    # Rejects and the cycle report (old and new cursors, counts) are written
+    # together; the cursor table itself is written last.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(target.write_rejects, rejects),
+                pool.submit(target.tables.write, "cycle_report", table)]
+        for f in done:
+            f.result()
     report = target.tables.read("cycle_report")
     target.write_cursors(report.select("feed", F.col("new_cursor").alias("cursor")))
     return CycleResult(report, versions)
