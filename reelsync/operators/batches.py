@@ -24,7 +24,7 @@ def global_rank(df: DataFrame, order: list[str], name: str = "position",
     Ties in ``order`` should be broken by a unique column (e.g. the id) for
     the rank to be deterministic.
     """
-    ranged = (df.repartitionByRange(*( [partitions] if partitions else []), *order)
+    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
               .sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
@@ -52,3 +52,21 @@ def batch_high_water_marks(batched: DataFrame, key: str = "id", time: str = "mod
                  F.max(time).alias("high_water"),
                  F.min_by(key, position).alias("first_id"),
                  F.max_by(key, position).alias("last_id")))
+
+
+def assign_sharded_batches(df: DataFrame, size: int, shards: int, key: str = "id",
+                           time: str = "modified") -> DataFrame:
+    """Batches of at most ``size`` rows within each of ``shards`` shards.
+
+    Rows go to shard ``pmod(xxhash64(key), shards)`` and are ranked by
+    ``(time, key)`` inside it, so shards can be delivered in parallel, each in
+    change order. One shard gives a single global sequence of batches.
+    """
+    sharded = df.withColumn("shard", F.pmod(F.xxhash64(key), F.lit(shards)).cast("int"))
+    ranked = global_rank(sharded, ["shard", time, key], "_global")
+    # One row per shard: where its ranks start.
+    starts = ranked.groupBy("shard").agg(F.min("_global").alias("_start"))
+    return (ranked.join(F.broadcast(starts), "shard")
+            .withColumn("position", (F.col("_global") - F.col("_start") + 1).cast("bigint"))
+            .drop("_global", "_start")
+            .transform(lambda d: assign_batches(d, size)))

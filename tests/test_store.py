@@ -31,3 +31,20 @@ def test_removed_keys_drop_all_rows_of_a_key(spark, tmp_path):
     store.upsert("t", spark.createDataFrame([("b", "9")], SCHEMA),
                  removed_keys=spark.createDataFrame([("a",), ("b",)], "id string"))
     assert _rows(store.read("t")) == [("b", "9")]
+
+
+def test_sharded_batches_are_bounded_and_ordered(spark):
+    from pyspark.sql import functions as F
+    from reelsync.operators.batches import assign_sharded_batches
+    df = spark.range(0, 1050).select(F.format_string("id%04d", "id").alias("id"),
+                                     (F.col("id") % 7).cast("timestamp").alias("modified"))
+    out = assign_sharded_batches(df, 100, 3).collect()
+    assert len(out) == 1050
+    by_batch = {}
+    for r in out:
+        by_batch.setdefault((r["shard"], r["batch"]), []).append(r)
+    assert max(len(v) for v in by_batch.values()) <= 100
+    for shard in {r["shard"] for r in out}:
+        rows = sorted((r for r in out if r["shard"] == shard), key=lambda r: r["position"])
+        assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
+        assert rows == sorted(rows, key=lambda r: (r["modified"], r["id"]))
