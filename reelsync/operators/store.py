@@ -159,7 +159,12 @@ class CollectionStore:
         return False
 
     def _write_buckets(self, rows: DataFrame, key: str, folder: str, mode: str) -> list[int]:
+        # Clustering rows by bucket before the write gives each bucket folder
+        # one file per writing task instead of one per task and bucket. A
+        # bucket is written by one task, so ``buckets`` should grow with the
+        # collection (a bucket of at most a few GB).
         (rows.withColumn("bucket", bucket_of(key, self.buckets))
+         .repartition("bucket")
          .write.mode(mode).partitionBy("bucket").parquet(folder))
         return self._written_buckets(folder)
 
