@@ -9,9 +9,9 @@ Plan shape for movies, chosen for scale:
   children are aggregated before they ever meet the film (no credits x genres
   fan-out), and there is a single shuffle on the film key instead of one per
   bridge plus a join.
-* When the set of films to build is small (checked), credits and links are
-  semi-joined to a broadcast of its keys before the person join, so an
-  incremental cycle does not shuffle the whole bridge tables.
+* For a feed (a subset of films), credits and links are first semi-joined
+  to the film keys. Adaptive execution broadcasts the keys when they turn out
+  small, so an incremental cycle does not shuffle the whole bridge tables.
 
 The persons builder aggregates credits per person with map-side partial
 aggregation, so the placeholder person credited on a tenth of all credits
