@@ -15,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm import chat_format, compression_quality, prefix_bpe, token_files, toxicity_neighbours
+from reelsync.llm import (
+    chat_format, compression_quality, divergence_rules, license_rules, near_duplicates, prefix_bpe, source_mix,
+    token_files, toxicity_neighbours, vector_search,
+)
 from reelsync.session import new_run_folder
 
 
@@ -90,3 +93,34 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity_neighbours.score_toxicity(documents, model, score="score", evidence="evidence").select(
         "doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document, against references from the whole corpus."""
+    documents = _table(spark, folder, "documents")
+    references = divergence_rules.language_references(documents)
+    return divergence_rules.apply_rules(documents.select("doc_id", "text"), references).select("doc_id", "rules.*")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document shows, with the sentences that show them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return license_rules.find_licences(documents).select("doc_id", "licences", "licence_sentences")
+
+
+def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix by source weights takes of every document, beside its source's size and target."""
+    mixed = source_mix.mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                        (F.col("mix.size") * F.size("mix.shards")).alias("taken"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near_duplicates.duplicate_classes(_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    embeddings = _table(spark, folder, "embeddings")
+    return vector_search.search(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
