@@ -17,8 +17,8 @@ _HYPHENATED = "[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a
 _BODY = f"(?:{_HEX32}|{_HYPHENATED})"
 # A whole raw value that is a UUID: optional surrounding white space, and the
 # bare or hyphenated digits either alone or inside one pair of braces.
-UUID_PATTERN = rf"^\s*(?:{_BODY}|\{{{_BODY}\}})\s*$"
-_CANONICAL_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+UUID_PATTERN = rf"^\s*(?:{_BODY}|\{{{_BODY}\}})\s*\z"
+_CANONICAL_PATTERN = "^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\\z"
 
 
 def _col(c) -> Column:

@@ -44,10 +44,10 @@ def films_reached(films: DataFrame, reached: DataFrame) -> DataFrame:
 
 def films_of_changed_genres(films: DataFrame, links: DataFrame, genres: DataFrame,
                             cursor_text: str) -> DataFrame:
-    """``(fid, created, modified)``: existing films linked to a changed genre.
+    """``(fid, created, modified, oldest)``: existing films linked to a changed genre.
 
     ``created``/``modified`` are the earliest created and latest modified of
-    the changed genres linked to the film. The changed genres are broadcast
+    the changed genres linked to the film, ``oldest`` their earliest modified. The changed genres are broadcast
     after a size check; one popular genre may reach a large share of films,
     which the partial aggregation by film absorbs.
     """
@@ -56,13 +56,14 @@ def films_of_changed_genres(films: DataFrame, links: DataFrame, genres: DataFram
     reached = (links.where(F.col("fid").isNotNull()).select("fid", "gid")
                .join(broadcast_if_small(changed), "gid", "inner")
                .groupBy("fid")
-               .agg(F.min("created").alias("created"), F.max("modified").alias("modified")))
+               .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
+                    F.min("modified").alias("oldest")))
     return films_reached(films, reached)
 
 
 def films_of_changed_persons(films: DataFrame, credits: DataFrame, persons: DataFrame,
                              cursor_text: str) -> DataFrame:
-    """``(fid, created, modified)``: existing films crediting a changed person.
+    """``(fid, created, modified, oldest)``: existing films crediting a changed person.
 
     Any role counts, including odd or null roles; repeated credits do not matter.
     """
@@ -71,7 +72,8 @@ def films_of_changed_persons(films: DataFrame, credits: DataFrame, persons: Data
     reached = (credits.where(F.col("fid").isNotNull()).select("fid", "pid")
                .join(broadcast_if_small(changed), "pid", "inner")
                .groupBy("fid")
-               .agg(F.min("created").alias("created"), F.max("modified").alias("modified")))
+               .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
+                    F.min("modified").alias("oldest")))
     return films_reached(films, reached)
 
 

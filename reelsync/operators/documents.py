@@ -137,17 +137,27 @@ def build_genres(genres: DataFrame) -> DataFrame:
     return genres.select(output_id("id").alias("id"), "name", "description")
 
 
+# Parts that one person's credits are summed in.
+PERSON_PARTS = 64
+
+
 def person_credit_summary(credits: DataFrame) -> DataFrame:
     """Per canonical person id: roles, film ids, newest credit time, credit count.
 
-    All four are partial aggregates, combined map-side before the shuffle.
+    Credits are first summed by person and a hash of the film, which spreads a
+    person credited on a large share of all films over many tasks; only those
+    few parts meet in one. Restrict the result, not the credits, to the persons
+    wanted: a join by person beforehand would gather each one's credits.
     """
-    return (credits.where(F.col("pid").isNotNull())
-            .groupBy("pid")
-            .agg(sorted_distinct(F.col("role")).alias("role"),
-                 sorted_distinct(F.col("fid")).alias("film_ids"),
-                 F.max("created").alias("last_link"),
-                 F.count(F.lit(1)).alias("credits")))
+    part = F.pmod(F.xxhash64("fid"), F.lit(PERSON_PARTS))
+    parts = (credits.where(F.col("pid").isNotNull())
+             .groupBy("pid", part.alias("part"))
+             .agg(F.collect_set("role").alias("roles"), F.collect_set("fid").alias("fids"),
+                  F.max("created").alias("last_link"), F.count(F.lit(1)).alias("credits")))
+    return (parts.groupBy("pid")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("roles")))).alias("role"),
+                 F.array_sort(F.flatten(F.collect_list("fids"))).alias("film_ids"),
+                 F.max("last_link").alias("last_link"), F.sum("credits").alias("credits")))
 
 
 def build_persons(persons: DataFrame, summary: DataFrame) -> DataFrame:
@@ -164,6 +174,3 @@ def film_payload(films: DataFrame) -> DataFrame:
     """Keyed film rows reduced to the columns a movie document needs."""
     return films.select("fid", *_FILM_PAYLOAD)
 
-
-def canonical_film_ids(df: DataFrame, column: str = "film_work_id") -> DataFrame:
-    return df.withColumn("fid", canonical_uuid(column))

@@ -1,9 +1,11 @@
 """Versioned document collections on plain parquet.
 
 A collection is a folder of versions. Rows are spread over ``buckets``
-buckets by ``pmod(xxhash64(id), buckets)``; a version folder holds only the
-buckets it rewrote, and a small JSON manifest maps every bucket to the
-folders that hold its current rows. A version becomes visible only when its
+buckets by ``pmod(xxhash64(id), buckets)``; the count is saved with the
+collection and never changes between versions. A version holds only the
+buckets it rewrote, and a small JSON manifest maps every bucket to the folders
+that hold its current rows. Every write attempt has a folder of its own, so
+what a crashed one left behind is neither read nor in the way. A version becomes visible only when its
 manifest is renamed into place, after all data files are committed, so a
 reader never sees a half-written version and no folder that is being read is
 ever overwritten.
@@ -21,6 +23,7 @@ numbered versions next to the collections.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,9 +113,10 @@ class CollectionStore:
         return self.version(name) is not None
 
     def _publish(self, name: str, version: int, buckets: dict[int, list[str]],
-                 schema: T.StructType) -> None:
+                 schema: T.StructType, count: int, delta: str | None = None) -> None:
+        """``count`` is the collection's number of buckets; ``delta`` the folder of the version's own rows."""
         body = json.dumps({"version": version, "buckets": {str(k): v for k, v in buckets.items()},
-                           "schema": json.loads(schema.json())}, sort_keys=True)
+                           "count": count, "delta": delta, "schema": json.loads(schema.json())}, sort_keys=True)
         self._fs.write_text(f"{self._manifest_dir(name)}/{version:06d}.json", body)
 
     def _written_buckets(self, folder: str) -> list[int]:
@@ -142,8 +146,8 @@ class CollectionStore:
     def read_written(self, name: str, version: int) -> DataFrame:
         """The rows a version wrote from its delta (not the rows it carried over)."""
         m = self.manifest(name, version)
-        rel = f"{name}/v={version:06d}/delta"
-        paths = [f"{rel}/bucket={b}" for b in self._written_buckets(self._dir_of(rel))]
+        rel = m["delta"]
+        paths = [f"{rel}/bucket={b}" for b in self._written_buckets(self._dir_of(rel))] if rel else []
         return self._read_paths(paths, self._schema(m))
 
     # --------------------------------------------------------------- writes
@@ -155,26 +159,27 @@ class CollectionStore:
         """
         if self.exists(name):
             return True
-        self._publish(name, 0, {}, schema)
+        self._publish(name, 0, {}, schema, self.buckets)
         return False
 
-    def _write_buckets(self, rows: DataFrame, key: str, folder: str, mode: str) -> list[int]:
-        # Clustering rows by bucket before the write gives each bucket folder
-        # one file per writing task instead of one per task and bucket. A
-        # bucket is written by one task, so ``buckets`` should grow with the
-        # collection (a bucket of at most a few GB).
-        (rows.withColumn("bucket", bucket_of(key, self.buckets))
-         .repartition("bucket")
-         .write.mode(mode).partitionBy("bucket").parquet(folder))
+    def _attempt(self, name: str, version: int) -> str:
+        """A new folder for one attempt to write a version."""
+        return f"{name}/v={version:06d}-{uuid.uuid4().hex[:12]}"
+
+    def _write_buckets(self, rows: DataFrame, key: str, folder: str, count: int) -> list[int]:
+        # Rebalancing brings a bucket's rows together, so that it gets few
+        # files, and at run time splits large buckets over several tasks.
+        (rows.withColumn("bucket", bucket_of(key, count)).hint("rebalance", "bucket")
+         .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
         return self._written_buckets(folder)
 
     def replace(self, name: str, rows: DataFrame, key: str = "id") -> int:
         """Publish ``rows`` as the whole new content of a collection."""
         current = self.version(name)
         version = 1 if current is None else current + 1
-        rel = f"{name}/v={version:06d}/delta"
-        written = self._write_buckets(rows, key, self._dir_of(rel), "errorifexists")
-        self._publish(name, version, {b: [f"{rel}/bucket={b}"] for b in written}, rows.schema)
+        rel = f"{self._attempt(name, version)}/delta"
+        written = self._write_buckets(rows, key, self._dir_of(rel), self.buckets)
+        self._publish(name, version, {b: [f"{rel}/bucket={b}"] for b in written}, rows.schema, self.buckets, rel)
         return version
 
     def upsert(self, name: str, delta: DataFrame, key: str = "id",
@@ -192,9 +197,9 @@ class CollectionStore:
             raise FileNotFoundError(f"collection {name!r} does not exist; call ensure first")
         schema = self._schema(m)
         version = m["version"] + 1
-        rel = f"{name}/v={version:06d}"
+        count, rel = m["count"], self._attempt(name, version)
         delta = delta.select([F.col(f.name) for f in schema.fields])
-        touched = self._write_buckets(delta, key, self._dir_of(f"{rel}/delta"), "errorifexists")
+        touched = self._write_buckets(delta, key, self._dir_of(f"{rel}/delta"), count)
         written = list(touched)
         replaced = None
         if written:
@@ -202,8 +207,8 @@ class CollectionStore:
                 *[self._dir_of(f"{rel}/delta/bucket={b}") for b in written]).select(key)
         if removed_keys is not None:
             keys = removed_keys.select(F.col(removed_keys.columns[0]).alias(key)).distinct()
-            # At most ``buckets`` small integers reach the driver.
-            extra = [r[0] for r in keys.select(bucket_of(key, self.buckets).alias("b"))
+            # At most ``count`` small integers reach the driver.
+            extra = [r[0] for r in keys.select(bucket_of(key, count).alias("b"))
                      .distinct().collect()]
             touched = sorted(set(touched) | set(extra))
             replaced = keys if replaced is None else replaced.unionByName(keys)
@@ -213,7 +218,7 @@ class CollectionStore:
         if old_paths:
             old = self._read_paths(old_paths, schema)
             survivors = old.join(replaced, key, "left_anti") if replaced is not None else old
-            kept = self._write_buckets(survivors, key, self._dir_of(f"{rel}/kept"), "errorifexists")
+            kept = self._write_buckets(survivors, key, self._dir_of(f"{rel}/kept"), count)
         for b in touched:
             paths = ([f"{rel}/delta/bucket={b}"] if b in written else []) + \
                     ([f"{rel}/kept/bucket={b}"] if b in kept else [])
@@ -221,7 +226,7 @@ class CollectionStore:
                 held[b] = paths
             else:
                 held.pop(b, None)
-        self._publish(name, version, held, schema)
+        self._publish(name, version, held, schema, count, f"{rel}/delta")
         return version
 
 
@@ -233,35 +238,34 @@ class TableVersions:
         self.root = root.rstrip("/")
         self._fs = _Fs(spark)
 
-    def _committed(self, name: str) -> list[int]:
-        base = f"{self.root}/{name}"
-        out = []
-        for n in self._fs.list_names(base):
+    def _committed(self, name: str) -> dict[int, str]:
+        """The folder of every finished version. Each attempt has its own, so an unfinished one is passed over."""
+        base, found = f"{self.root}/{name}", {}
+        for n in sorted(self._fs.list_names(base)):
             if n.startswith("v=") and self._fs.exists(f"{base}/{n}/_SUCCESS"):
-                out.append(int(n[2:]))
-        return sorted(out)
+                found[int(n[2:].split("-")[0])] = f"{base}/{n}"
+        return found
 
     def version(self, name: str) -> int | None:
-        v = self._committed(name)
-        return v[-1] if v else None
+        return max(self._committed(name), default=None)
 
     def write(self, name: str, df: DataFrame, partitions: int | None = 1) -> int:
         """Write ``df`` as the next version of ``name``; returns its number."""
         current = self.version(name)
         version = 1 if current is None else current + 1
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version:06d}")
+        out.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version:06d}-{uuid.uuid4().hex[:12]}")
         return version
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
-        version = self.version(name) if version is None else version
-        if version is None:
+        folders = self._committed(name)
+        if not folders:
             raise FileNotFoundError(f"table {name!r} has no version under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{name}/v={version:06d}")
+        return self.spark.read.parquet(folders[max(folders) if version is None else version])
 
     def read_all(self, name: str, schema: T.StructType) -> DataFrame:
         """Union of every committed version (for append-only tables like rejects)."""
-        paths = [f"{self.root}/{name}/v={v:06d}" for v in self._committed(name)]
+        paths = list(self._committed(name).values())
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

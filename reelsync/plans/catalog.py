@@ -237,57 +237,58 @@ def load_source_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return parts
 
 
-def validate_film_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every film row: valid, and every reason it fails the film record."""
-    return _validate(spark, source_dir, "film_work", FILM_RECORD_RULES, "movies", FILM_COLUMNS)
+def validate_film_records(spark: SparkSession, source_dir: str, on_invalid: str = "quarantine") -> DataFrame:
+    """Every film row: valid, and every reason it fails the film record.
 
+    Invalid rows go to rejects; with ``on_invalid="fail"`` the first one raises an error instead."""
+    return _validate(spark, source_dir, "film_work", FILM_RECORD_RULES, "movies", FILM_COLUMNS, on_invalid)
 
-def validate_person_records(spark: SparkSession, source_dir: str) -> DataFrame:
+
+def validate_person_records(spark: SparkSession, source_dir: str, on_invalid: str = "quarantine") -> DataFrame:
     """Every person row: valid, and every reason it fails the person record."""
-    return _validate(spark, source_dir, "person", PERSON_RECORD_RULES, "persons", PERSON_COLUMNS)
+    return _validate(spark, source_dir, "person", PERSON_RECORD_RULES, "persons", PERSON_COLUMNS, on_invalid)
 
 
-def validate_genre_records(spark: SparkSession, source_dir: str) -> DataFrame:
+def validate_genre_records(spark: SparkSession, source_dir: str, on_invalid: str = "quarantine") -> DataFrame:
     """Every genre row: valid, and every reason it fails the genre record."""
-    return _validate(spark, source_dir, "genre", GENRE_RECORD_RULES, "genres", GENRE_COLUMNS)
+    return _validate(spark, source_dir, "genre", GENRE_RECORD_RULES, "genres", GENRE_COLUMNS, on_invalid)
 
 
-def _validate(spark, source_dir, table, rules, collection, columns,
+def _validate(spark, source_dir, table, rules, collection, columns, on_invalid,
               target: str | None = None) -> DataFrame:
     prepare(spark)
     df = read_table(spark, source_dir, table)
     t = _target(spark, target, f"validate-{table}")
-    _, rejects = split_valid(df, rules, collection, columns)
+    _, rejects = split_valid(df, rules, collection, columns, on_invalid)
     t.write_rejects(rejects)
     return validation_report(df, rules)
 
 
-def project_typed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def project_typed_values(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Sortable values of each valid film: 32-bit rating and price, release date.
 
-    A value that would overflow a 32-bit float is nulled rather than made
-    infinite (the row is then listed by ``typed_value_overflows``).
+    A film whose value would overflow a 32-bit float is refused: it goes to
+    rejects, and is listed by ``typed_value_overflows``.
     """
     prepare(spark)
     films = read_table(spark, source_dir, "film_work")
     valid, _ = split_valid(films, FILM_DOCUMENT_RULES, "movies", FILM_COLUMNS)
-    return valid.select("id", _float32("rating").alias("imdb_rating"),
-                        _float32("price").alias("price"), "creation_date")
+    fitting, rejects = split_valid(valid, FLOAT32_RULES, "movies", FILM_COLUMNS)
+    _target(spark, target, "typed-values").write_rejects(rejects)
+    return fitting.select("id", F.col("rating").cast("float").alias("imdb_rating"),
+                          F.col("price").cast("float").alias("price"), "creation_date")
 
 
 _FLOAT32_MAX = 3.4028234663852886e38
 
-
-def _float32(c: str):
-    x = F.col(c)
-    return F.when(F.abs(x) <= F.lit(_FLOAT32_MAX), x.cast("float"))
+FLOAT32_RULES = tuple((f"{name}_overflow", lambda name=name: F.abs(name) > F.lit(_FLOAT32_MAX))
+                      for name in ("rating", "price"))
 
 
 def typed_value_overflows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid films whose rating or price does not fit a 32-bit float.
 
-    These are the values ``project_typed_values`` leaves null instead of
-    turning them into infinity.
+    These are the films that ``project_typed_values`` refuses.
     """
     prepare(spark)
     films = read_table(spark, source_dir, "film_work")

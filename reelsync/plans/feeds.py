@@ -91,7 +91,7 @@ def movies_by_person(kv: Keyed, cursor_text: str, mode: str = "complete") -> Fee
     cast_persons = (changes.changed_since(kv.persons, cursor_text)
                     if mode == "changed_only" else None)
     docs, rejects = build_movies_for(kv, _films_reached(kv, reached), cast_persons=cast_persons)
-    selection = reached.select(F.col("fid").alias("key"), F.col("modified").alias("change_time"))
+    selection = reached.select(F.col("fid").alias("key"), F.col("modified").alias("change_time"), "oldest")
     return FeedOutput("filmwork_p", "movies", selection, docs, rejects)
 
 
@@ -102,7 +102,7 @@ def movies_by_genre(kv: Keyed, cursor_text: str, mode: str = "complete") -> Feed
     link_genres = (changes.changed_since(kv.genres, cursor_text)
                    if mode == "changed_only" else None)
     docs, rejects = build_movies_for(kv, _films_reached(kv, reached), link_genres=link_genres)
-    selection = reached.select(F.col("fid").alias("key"), F.col("modified").alias("change_time"))
+    selection = reached.select(F.col("fid").alias("key"), F.col("modified").alias("change_time"), "oldest")
     return FeedOutput("filmwork_g", "movies", selection, docs, rejects)
 
 
@@ -126,8 +126,7 @@ def persons_changed_or_credited(kv: Keyed, cursor_text: str) -> FeedOutput:
     """Feed ``person``: persons changed, or credited, since the cursor."""
     selected = persons_selected(kv, cursor_text).where(F.col("pid").isNotNull())
     valid, rejects = split_valid(selected, PERSON_DOCUMENT_RULES, "persons", PERSON_COLUMNS)
-    credits = documents.restrict_to_keys(kv.credits, selected.select("pid"), "pid")
-    docs = documents.build_persons(valid, documents.person_credit_summary(credits))
+    docs = documents.build_persons(valid, documents.person_credit_summary(kv.credits))
     selection = selected.select(F.col("pid").alias("key"),
                                 changes.person_change_time().alias("change_time"))
     return FeedOutput("person", "persons", selection, docs, rejects)

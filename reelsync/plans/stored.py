@@ -44,13 +44,13 @@ def undeclared_fields(collection: Column, body: Column) -> Column:
                .when(collection == "persons", _lit_array(schemas.PERSON_FIELDS))
                .otherwise(F.array().cast("array<string>")))
     top = F.array_except(keys, allowed)
-    v = F.try_parse_json(body)
+    # Nested values as raw text: unlike a variant, this also reads bodies that repeat a key.
+    inner_values = F.from_json(body, ", ".join(f"{parent} array<string>" for parent in schemas.NESTED_FIELDS))
     nested = []
     for parent, inner in schemas.NESTED_FIELDS.items():
-        elems = F.coalesce(F.try_variant_get(v, f"$.{parent}", "array<variant>"),
-                           F.array().cast("array<variant>"))
+        elems = F.coalesce(inner_values[parent], F.array().cast("array<string>"))
         per_elem = F.transform(elems, lambda e: F.coalesce(
-            F.json_object_keys(F.to_json(e)), F.array().cast("array<string>")))
+            F.json_object_keys(e), F.array().cast("array<string>")))
         extra = F.array_except(F.flatten(per_elem), _lit_array(inner))
         nested.append(F.when(collection == "movies", _prefixed(extra, parent + "."))
                       .otherwise(F.array().cast("array<string>")))
@@ -59,7 +59,9 @@ def undeclared_fields(collection: Column, body: Column) -> Column:
 
 def strict_mapping_report(docs: DataFrame) -> DataFrame:
     """``doc_id, collection, status, undeclared`` for stored documents."""
-    readable = F.json_object_keys("body").isNotNull()
+    # As the only element of an array, so that text behind a value makes the whole unreadable.
+    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")
+    readable = F.coalesce(F.size(alone) == 1, F.lit(False))
     und = F.when(readable, undeclared_fields(F.col("collection"), F.col("body"))) \
         .otherwise(F.array().cast("array<string>"))
     return docs.select(

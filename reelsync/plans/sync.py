@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from reelsync.operators.store import CollectionStore, TableVersions
 from reelsync.plans.feeds import (FeedOutput, Keyed, merge_film_feeds,
                                   merge_film_feeds_changed_only, movies_by_film,
                                   movies_by_genre, movies_by_person, run_feed)
-from reelsync.session import new_run_folder, prepare
+from reelsync.session import new_run_folder, prepare, shared_root
 from reelsync.sources.tables import load_catalog, load_cursors
 
 
@@ -72,6 +72,7 @@ def _target(spark: SparkSession, target: str | None, name: str) -> SyncTarget:
 
 def _start(spark: SparkSession, source_dir: str):
     prepare(spark)
+    shared_root(spark)  # selections are saved there
     kv = Keyed.of(load_catalog(spark, source_dir))
     saved = load_cursors(spark, source_dir)
     return kv, saved
@@ -98,8 +99,13 @@ def new_cursor_rows(spark: SparkSession, old: dict[str, str],
 
 
 def publish_feed(target: SyncTarget, out: FeedOutput, old: dict[str, str]) -> DataFrame:
-    """Write one feed's documents, then rejects, then its cursor; return the delta."""
+    """Write one feed's documents, then rejects, then its cursor; return the delta.
+
+    The selection is saved first, and the cursor comes from it: a row that
+    changes while the documents are built is picked up by the next run.
+    """
     target.ensure_collections()
+    out = replace(out, selection=out.selection.select("key", "change_time").checkpoint())
     version = target.store.upsert(out.collection, out.documents)
     target.write_rejects(out.rejects)
     cursors = new_cursor_rows(target.spark, old, {out.feed: out.selection})
@@ -166,6 +172,23 @@ def feed_selections(kv: Keyed, old: dict[str, str]) -> dict[str, FeedOutput]:
     return {feed: run_feed(kv, feed, old[feed]) for feed in schemas.FEEDS}
 
 
+def saved_selection(spark: SparkSession, outs: dict[str, FeedOutput], old: dict[str, str]) -> DataFrame:
+    """``feed, old_cursor, new_cursor, selected`` for what the feeds select now, saved before anything is built.
+
+    Keys are counted in two steps, which needs no set of all keys."""
+    parts = [out.selection.select(F.lit(feed).alias("feed"), "key", "change_time") for feed, out in outs.items()]
+    picked = parts[0]
+    for part in parts[1:]:
+        picked = picked.unionByName(part)
+    keys = picked.groupBy("feed", "key").agg(F.max("change_time").alias("latest"))
+    seen = keys.groupBy("feed").agg(F.max("latest").alias("latest"), F.count("key").alias("selected"))
+    olds = spark.createDataFrame(list(old.items()), "feed string, old_text string").select(
+        "feed", F.col("old_text").cast("timestamp").alias("old"))
+    return (olds.join(seen, "feed", "left").select(
+        "feed", F.col("old").alias("old_cursor"), F.greatest("old", "latest").alias("new_cursor"),
+        F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected")).checkpoint())
+
+
 def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str, str],
               mode: str = "complete") -> CycleResult:
     """One pass of all five feeds into all three collections.
@@ -176,6 +199,9 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
     """
     target.ensure_collections()
     outs = feed_selections(kv, old)
+    table = saved_selection(spark, outs, old)
+    if not table.where("selected > 0").take(1):
+        return CycleResult(table, {name: target.store.version(name) for name in schemas.COLLECTIONS})
     if mode == "complete":
         movies, movie_rejects, _ = merge_film_feeds(kv, old)
     else:
@@ -195,16 +221,6 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
         rejects = (outs["filmwork_fw"].rejects.unionByName(outs["filmwork_g"].rejects)
                    .unionByName(outs["filmwork_p"].rejects).dropDuplicates(["collection", "id"])
                    .unionByName(rejects))
-    sel = {f: o.selection for f, o in outs.items()}
-    cur = new_cursor_rows(spark, old, sel)
-    counts = None
-    for feed, s in sel.items():
-        c = s.select(F.lit(feed).alias("feed"), "key")
-        counts = c if counts is None else counts.unionByName(c)
-    selected = counts.groupBy("feed").agg(F.countDistinct("key").alias("selected"))
-    table = (cur.join(F.broadcast(selected), "feed", "left")
-             .select("feed", F.col("old").alias("old_cursor"), F.col("cursor").alias("new_cursor"),
-                     F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected")))
     # Rejects and the cycle report (old and new cursors, counts) are written
     # together; the cursor table itself is written last.
     with ThreadPoolExecutor(max_workers=2) as pool:
@@ -232,8 +248,8 @@ def advance_feed_cursors(spark: SparkSession, source_dir: str,
     kv, saved = _start(spark, source_dir)
     t = _target(spark, target, "cursors")
     old = cursor_texts(t.saved_cursors(saved))
-    run_cycle(spark, kv, t, old)
-    return t.tables.read("cursors")
+    cursors = run_cycle(spark, kv, t, old).cursors
+    return cursors.select("feed", F.col("new_cursor").alias("cursor"))
 
 
 def initial_load(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -279,8 +295,8 @@ def sync_service(spark: SparkSession, source_dir: str, target: str | None = None
         if picked == 0 or (max_cycles is not None and cycles >= max_cycles):
             break
         time.sleep(pause_seconds)
-    return t.tables.read("cursors").select(
-        "feed", "cursor", F.lit(cycles).cast("int").alias("cycles"))
+    return res.cursors.select(
+        "feed", F.col("new_cursor").alias("cursor"), F.lit(cycles).cast("int").alias("cycles"))
 
 
 def merge_film_feeds_job(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -289,13 +305,11 @@ def merge_film_feeds_job(spark: SparkSession, source_dir: str, target: str | Non
     t = _target(spark, target, "merge")
     old = cursor_texts(t.saved_cursors(saved))
     t.ensure_collections()
-    docs, rejects, picked = merge_film_feeds(kv, old)
+    picked = saved_selection(spark, {f: run_feed(kv, f, old[f]) for f in FILM_FEEDS}, old)
+    docs, rejects, _ = merge_film_feeds(kv, old)
     version = t.store.upsert("movies", docs)
     t.write_rejects(rejects)
-    outs = {f: run_feed(kv, f, old[f]) for f in FILM_FEEDS}
-    cur = new_cursor_rows(spark, {f: old[f] for f in FILM_FEEDS},
-                          {f: o.selection for f, o in outs.items()})
-    t.write_cursors(cur.select("feed", "cursor"))
+    t.write_cursors(picked.select("feed", F.col("new_cursor").alias("cursor")))
     return t.store.read_written("movies", version)
 
 
@@ -306,7 +320,12 @@ def merge_film_feeds_changed_only_job(spark: SparkSession, source_dir: str,
     t = _target(spark, target, "merge-changed-only")
     old = cursor_texts(t.saved_cursors(saved))
     t.ensure_collections()
+    outs = {f: run_feed(kv, f, old[f], "changed_only") for f in FILM_FEEDS}
+    picked = saved_selection(spark, outs, old)
     version = t.store.upsert("movies", merge_film_feeds_changed_only(kv, old))
+    rejects = outs["filmwork_fw"].rejects.unionByName(outs["filmwork_g"].rejects).unionByName(outs["filmwork_p"].rejects)
+    t.write_rejects(rejects.dropDuplicates(["collection", "id"]))
+    t.write_cursors(picked.select("feed", F.col("new_cursor").alias("cursor")))
     return t.store.read_written("movies", version)
 
 
@@ -315,8 +334,10 @@ def cycle_rejects(spark: SparkSession, source_dir: str, target: str | None = Non
     kv, saved = _start(spark, source_dir)
     t = _target(spark, target, "rejects")
     old = cursor_texts(t.saved_cursors(saved))
+    before = t.tables.version("rejects")
     run_cycle(spark, kv, t, old)
-    return t.rejects()
+    after = t.tables.version("rejects")
+    return t.tables.read("rejects", after) if after != before else t.rejects().limit(0)
 
 
 def sync_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,10 +347,11 @@ def sync_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = None
     for feed in schemas.FEEDS:
         sel = run_feed(kv, feed, old[feed]).selection
-        p = sel.select(F.lit(feed).alias("feed"), "key", "change_time")
+        first = F.col("oldest") if "oldest" in sel.columns else F.col("change_time")
+        p = sel.select(F.lit(feed).alias("feed"), "key", "change_time", first.alias("first"))
         parts = p if parts is None else parts.unionByName(p)
     stats = parts.groupBy("feed").agg(F.countDistinct("key").alias("pending"),
-                                      F.min("change_time").alias("oldest"),
+                                      F.min("first").alias("oldest"),
                                       F.max("change_time").alias("newest"))
     olds = spark.createDataFrame(list(old.items()), "feed string, t string") \
         .select("feed", F.col("t").cast("timestamp").alias("cursor"))

@@ -14,7 +14,7 @@ collections in sync in micro-batches:
   i.e. after its documents are written.
 * Stateful steps use the state store: the affected-film table keeps the
   latest change time per film with a streaming aggregation, and late labels
-  drop repeated deliveries with ``dropDuplicatesWithinWatermark``.
+  remember every event id, on disk, to drop repeated deliveries.
 
 ``trigger`` defaults to ``availableNow`` (process what has arrived, then
 stop); pass ``{"processingTime": "5 seconds"}`` to run as a service.
@@ -37,6 +37,9 @@ from reelsync.sources.tables import load_catalog, load_cursors
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def events_path(source_dir: str) -> str:
     """Change files of a source folder: every ``change_event*.parquet`` in it."""
@@ -71,6 +74,13 @@ def keyed_events(events: DataFrame) -> DataFrame:
             .where(F.col("key").isNotNull()))
 
 
+def latest_per_entity(events: DataFrame) -> DataFrame:
+    """A batch's events reduced to one row per entity, so that many events of a
+    much-credited person do not each reach all of their films."""
+    return (keyed_events(events).groupBy("entity", "key").agg(F.max("modified").alias("modified"))
+            .select(F.lit("update").alias("op"), "entity", F.col("key").alias("entity_id"), "modified"))
+
+
 def affected_films(kv: Keyed, events: DataFrame) -> DataFrame:
     """``fid, modified`` rows: each existing film an event touches.
 
@@ -108,7 +118,7 @@ def _movies_batch(sink: _Sink, source_dir: str):
     def process(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         kv = Keyed.of(load_catalog(spark, source_dir))
-        touched = affected_films(kv, batch).select("fid").distinct()
+        touched = affected_films(kv, latest_per_entity(batch)).select("fid").distinct()
         films = kv.films.join(touched, "fid", "left_semi")
         docs, rejects = build_movies_for(kv, films)
         sink.store.upsert("movies", docs)
@@ -157,9 +167,8 @@ def stream_sync_persons(spark: SparkSession, source_dir: str, events: str | None
                 .select(F.col("key").alias("pid")).distinct())
         persons = kv.persons.join(keys, "pid", "left_semi")
         valid, rejects = split_valid(persons, PERSON_DOCUMENT_RULES, "persons", PERSON_COLUMNS)
-        credits = kv.credits.join(keys, "pid", "left_semi")
         sink.store.upsert("persons", documents.build_persons(
-            valid, documents.person_credit_summary(credits)))
+            valid, documents.person_credit_summary(kv.credits)))
         sink.tables.write("rejects", rejects, partitions=None)
 
     stream = read_events(spark, events or events_path(source_dir))
@@ -238,22 +247,27 @@ def late_labels(events: DataFrame, cursors: DataFrame) -> DataFrame:
 
 
 def stream_late_change_labels(spark: SparkSession, source_dir: str, events: str | None = None,
-                              target: str | None = None, trigger: dict | None = None,
-                              duplicate_horizon: str = "30 days") -> DataFrame:
+                              target: str | None = None, trigger: dict | None = None) -> DataFrame:
     """Late-arrival labels produced as events arrive; repeated deliveries dropped.
 
-    Repeated deliveries are identical rows, so deduplication by ``event_id``
-    within a watermark on ``arrived`` keeps the state bounded. The cursor
-    table is read once, as a fixed table. Labels go to a parquet sink whose
+    An event may arrive, or be repeated, however late. So no watermark drops
+    events or forgets their ids; the ids are kept in a store on disk, with
+    copies in the checkpoint, and not in executor memory. The cursor table is read once, as a fixed table. Labels go to a parquet sink whose
     log, with the checkpoint, makes restarts exactly-once.
     """
     prepare(spark)
     root = target or new_run_folder(spark, "stream-late")
     cursors = complete_cursors(load_cursors(spark, source_dir))
-    stream = (read_events(spark, events or events_path(source_dir))
-              .withWatermark("arrived", duplicate_horizon)
-              .dropDuplicatesWithinWatermark(["event_id"]))
+    stream = read_events(spark, events or events_path(source_dir)).dropDuplicates(["event_id"])
     labels = late_labels(stream, cursors)
-    _run(labels.writeStream.format("parquet").option("path", f"{root}/labels"),
-         f"{root}/checkpoint", trigger)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        _run(labels.writeStream.format("parquet").option("path", f"{root}/labels"),
+             f"{root}/checkpoint", trigger)
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
     return spark.read.parquet(f"{root}/labels")
