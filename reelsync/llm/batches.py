@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
+from reelsync.session import shared_root
+
 #: Rows and bytes of one Arrow batch. Texts may be very long, so rows alone do not bound a batch.
 BATCH_ROWS = 2_000
 BATCH_BYTES = 16 * 1024 * 1024
@@ -13,6 +15,7 @@ BATCH_BYTES = 16 * 1024 * 1024
 
 def bound_batches(spark: SparkSession) -> None:
     """Keep the Arrow batches that Spark sends to Python workers within a few megabytes."""
+    shared_root(spark)  # intermediate results are saved there
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 

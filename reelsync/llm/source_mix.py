@@ -19,6 +19,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsync.session import shared_root
+
 #: Weights by place in the order of sources, repeating.
 WEIGHTS = (5, 2, 1)
 #: Words of the mix over words of the corpus, and how often a source may be repeated.
@@ -107,7 +109,7 @@ def mix_sources(df: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: floa
     0, and null is a source like any other. Repeated rows are drawn together. The
     same rows give the same mix. A column called like ``mix`` is replaced.
     """
-    spark = df.sparkSession
+    shared_root(df.sparkSession)  # the sums are saved there
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BLOCKS)).cast("int")
     documents = df.withColumn(mix, word_count(F.col("text"))).withColumn("__block", block)
     # Checkpointed: the corpus is summed once, and all later steps start from the sums.

@@ -68,9 +68,9 @@ class ExampleIndex:
         # Examples that share their strongest term stand together, which keeps the maxima tight.
         order = np.lexsort((ids, vectors.argmax(axis=1) if vectors.size else ids, labels))
         self.ids, self.labels = ids[order], labels[order]
-        padding = -len(order) % BLOCK_EXAMPLES
-        self.postings = np.pad(vectors[order].T, ((0, 0), (0, padding)))
-        self.block_max = self.postings.reshape(len(self.postings), -1, BLOCK_EXAMPLES).max(axis=2)
+        blocks = -(-len(order) // BLOCK_EXAMPLES)
+        self.postings = np.pad(vectors[order].T, ((0, 0), (0, blocks * BLOCK_EXAMPLES - len(order))))
+        self.block_max = self.postings.reshape(len(self.postings), blocks, BLOCK_EXAMPLES).max(axis=2)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """The positions and cosines of the ``k`` examples nearest to a vector with
