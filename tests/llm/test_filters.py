@@ -4,7 +4,7 @@ import re
 
 import numpy as np
 
-from conftest import WORDS, prose
+from made_up_texts import WORDS, prose
 from reelsync.llm import compression_quality, divergence_rules, license_rules, toxicity_neighbours
 from reelsync.llm.queries import _remainder
 
