@@ -42,8 +42,3 @@ def canonical_uuid(c) -> Column:
     rebuilt = F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5")
     return (F.when(c.rlike(_CANONICAL_PATTERN), c)
             .when(c.rlike(UUID_PATTERN), rebuilt))
-
-
-def canonical_uuid_array(c) -> Column:
-    """Canonical form of every element of an array of ids (nulls stay null)."""
-    return F.transform(_col(c), lambda x: canonical_uuid(x))

@@ -2,10 +2,8 @@
 
 Batches are cut inside each partition (at most ``size`` documents), so
 delivery runs in parallel across executors with no shuffle. A *transport*
-sends one newline-delimited bulk body and returns the refused items. Two
-transports are provided: ``HttpBulkTransport`` posts to a server's ``_bulk``
-endpoint, and ``MappingCheckTransport`` answers the way a server with strict
-mappings would, without sending anything (for dry runs and tests).
+sends one newline-delimited bulk body and returns the refused items;
+``HttpBulkTransport`` posts to a server's ``_bulk`` endpoint.
 
 Each evaluation of the report DataFrame sends again, so callers persist it
 once (see ``plans.export.bulk_delivery_report``).
@@ -22,8 +20,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from reelsync import schemas
-
 REPORT_SCHEMA = T.StructType([
     T.StructField("collection", T.StringType()),
     T.StructField("id", T.StringType()),
@@ -33,41 +29,6 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-class MappingCheckTransport:
-    """Refuses documents the way strict mappings do: undeclared fields, bad types."""
-
-    _NUMERIC = (int, float)
-
-    def __call__(self, collection: str, items: list[tuple[str, str]]) -> list[tuple[str, int, str]]:
-        declared = {f.name: f.dataType for f in schemas.DOCUMENT_SCHEMAS[collection].fields}
-        refused = []
-        for doc_id, body in items:
-            try:
-                doc = json.loads(body)
-            except (TypeError, ValueError):
-                refused.append((doc_id, 400, "mapper_parsing_exception: body is not JSON"))
-                continue
-            extra = sorted(set(doc) - set(declared))
-            if extra:
-                refused.append((doc_id, 400, f"strict_dynamic_mapping_exception: {extra[0]}"))
-                continue
-            bad = [k for k, v in doc.items() if v is not None and not self._fits(declared[k], v)]
-            if bad:
-                refused.append((doc_id, 400, f"mapper_parsing_exception: {bad[0]}"))
-        return refused
-
-    def _fits(self, dtype, value) -> bool:
-        if isinstance(dtype, T.DoubleType):
-            return isinstance(value, self._NUMERIC) and not isinstance(value, bool)
-        if isinstance(dtype, T.StringType):
-            return isinstance(value, str)
-        if isinstance(dtype, T.DateType):
-            return isinstance(value, str) and len(value) == 10
-        if isinstance(dtype, T.ArrayType):
-            return isinstance(value, list)
-        return True
-
-
 class HttpBulkTransport:
     """Posts newline-delimited bulk bodies to ``{url}/_bulk`` and reads item errors."""
 

@@ -49,10 +49,6 @@ def reasons(rules) -> Column:
     return F.array_sort(F.array_distinct(F.array_compact(flagged)))
 
 
-def with_reasons(df: DataFrame, rules, name: str = "reasons") -> DataFrame:
-    return df.withColumn(name, reasons(rules))
-
-
 def record_json(columns) -> Column:
     """The raw record as a JSON object, null fields kept."""
     return F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
@@ -97,7 +93,3 @@ def validation_report(df: DataFrame, rules) -> DataFrame:
         (F.size(reasons(rules)) == 0).alias("valid"),
         reasons(rules).alias("reasons"),
     )
-
-
-def empty_rejects(spark) -> DataFrame:
-    return spark.createDataFrame([], schemas.REJECT)

@@ -11,7 +11,7 @@ from reelsync import schemas
 from reelsync.functions.cursors import cursor_texts
 from reelsync.functions.documents_json import bulk_action, document_json
 from reelsync.operators import batches, changes
-from reelsync.operators.delivery import MappingCheckTransport, deliver
+from reelsync.operators.delivery import deliver
 from reelsync.operators.store import CollectionStore
 from reelsync.plans.catalog import (rebuild_genres_documents, rebuild_movies_documents,
                                     rebuild_persons_documents)
@@ -72,10 +72,13 @@ def bulk_action_lines(spark: SparkSession, source_dir: str, target: str | None =
     return lines
 
 
-def bulk_delivery_report(spark: SparkSession, source_dir: str, target: str | None = None,
-                         transport_factory=MappingCheckTransport, size: int = BATCH_SIZE) -> DataFrame:
+def bulk_delivery_report(spark: SparkSession, source_dir: str, transport_factory, target: str | None = None,
+                         size: int = BATCH_SIZE) -> DataFrame:
     """Deliver the changed-film export in parallel batches; return refused items.
 
+    ``transport_factory`` makes the transport of each task, for example
+    ``lambda: HttpBulkTransport("http://search:9200")``.
+
     The report is written once and read back, since every evaluation of the
     delivery plan would send the documents again.
     """

@@ -19,9 +19,6 @@ from reelsync.session import prepare
 from reelsync.sources.tables import load_cursors, read_table
 from reelsync.streaming.sync import late_labels
 
-_DECLARED = {"movies": schemas.MOVIE_FIELDS, "genres": schemas.GENRE_FIELDS,
-             "persons": schemas.PERSON_FIELDS}
-
 
 def _lit_array(values) -> Column:
     return F.array(*[F.lit(v) for v in values])

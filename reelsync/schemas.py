@@ -164,5 +164,3 @@ REJECT = T.StructType([
     _f("reasons", T.ArrayType(T.StringType(), False), False),
     _f("record", T.StringType()),
 ])
-
-CURSOR_TABLE = FEED_CURSOR
