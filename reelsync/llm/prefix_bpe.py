@@ -29,7 +29,7 @@ from reelsync.llm.batches import bound_batches, int_lists, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Entries held by each of an encoder's memos before it is emptied, and the longest piece remembered.
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 150_000
 MEMO_PIECE_CHARS = 40
 
 
