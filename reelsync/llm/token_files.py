@@ -16,7 +16,8 @@ A folder holds two Parquet tables that Spark writes and commits:
 
 from __future__ import annotations
 
-import re
+import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,10 +32,7 @@ from reelsync.llm.batches import bound_batches, texts_of
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
 MEMO_WORDS = 500_000
-MEMO_WORD_CHARS = 40
-
-#: White space that every tokenizer of this kind drops and never joins words across.
-_WORDS = re.compile(r"[^\t-\r ]+").findall
+MEMO_WORD_BYTES = 80
 
 SEGMENT_SCHEMA = ("part int, segment int, first long, n_tokens long, doc_ids array<long>, doc_starts array<long>, "
                   "levels array<binary>, bitmaps array<binary>, ranks array<binary>")
@@ -102,26 +100,36 @@ class AddressableCodes:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that drops white space, remembering words."""
+    """Encodes texts with a tokenizer that drops white space, remembering words.
+
+    The memory has two halves. When the newer one is full, it becomes the older
+    one, whose words are forgotten unless they are met again."""
 
     def __init__(self, blob: bytes):
+        # Spark already keeps every core busy: threads of the tokenizer's own would only get in each other's way.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(blob)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._words: dict[str, bytes] = {}
+        self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode_packed(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        words, memo = _WORDS(text), self._words
-        if missing := [word for word in set(words) if word not in memo]:
-            if len(memo) + len(missing) > MEMO_WORDS:
-                memo.clear()
-                missing = list(set(words))
-            found = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            memo.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(missing, found))
+        words = text.encode().split()  # as bytes, only ASCII white space parts words, which every such tokenizer drops
+        if len(self._words) >= MEMO_WORDS // 2:
+            self._words, self._older = {}, self._words
+        memo, older, new = self._words, self._older, []
+        for word in set(words).difference(memo):
+            if word in older:
+                memo[word] = older[word]
+            else:
+                new.append(word)
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
+        memo.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
         packed = b"".join(map(memo.__getitem__, words))
-        for word in missing:
-            if len(word) > MEMO_WORD_CHARS:
+        for word in new:
+            if len(word) > MEMO_WORD_BYTES:
                 del memo[word]
         return packed
 
