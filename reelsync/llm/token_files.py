@@ -17,7 +17,9 @@ A folder holds two Parquet tables that Spark writes and commits:
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,8 +33,13 @@ from reelsync.llm.batches import bound_batches, texts_of
 
 SEGMENT_TOKENS = 1 << 20
 RANK_BITS = 512
-MEMO_WORDS = 500_000
+MEMO_WORDS = 800_000
 MEMO_WORD_BYTES = 80
+#: New words that the tokenizer gets at a time.
+WORDS_TOGETHER = 100
+
+#: A letter and the comma or full stop that ends its word.
+_before_mark = re.compile(rb"([A-Za-z])([,.])(?=[\t-\r ])").sub
 
 SEGMENT_SCHEMA = ("part int, segment int, first long, n_tokens long, doc_ids array<long>, doc_starts array<long>, "
                   "levels array<binary>, bitmaps array<binary>, ranks array<binary>")
@@ -111,12 +118,22 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(blob)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # If the tokenizer does not tell them apart, neither need the remembered words: capitals from small letters,
+        # and a word from the same word before a comma or full stop.
+        normalizer, pre_tokenizer = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        self._parts_marks = pre_tokenizer is not None and len(pre_tokenizer.pre_tokenize_str("a, b.")) == 4
         self._words: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def encode_packed(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
-        words = text.encode().split()  # as bytes, only ASCII white space parts words, which every such tokenizer drops
+        data = text.encode()
+        if self._lowers:
+            data = data.lower()
+        if self._parts_marks:
+            data = _before_mark(rb"\1 \2", data)
+        words = data.split()  # as bytes, only ASCII white space parts words, which every such tokenizer drops
         if len(self._words) >= MEMO_WORDS // 2:
             self._words, self._older = {}, self._words
         memo, older, new = self._words, self._older, []
@@ -125,14 +142,26 @@ class WordEncoder:
                 memo[word] = older[word]
             else:
                 new.append(word)
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        memo.update((word, array("I", x.ids).tobytes()) for word, x in zip(new, found))
+        for start in range(0, len(new), WORDS_TOGETHER):
+            memo.update(self._encoded(new[start:start + WORDS_TOGETHER]))
         packed = b"".join(map(memo.__getitem__, words))
         for word in new:
             if len(word) > MEMO_WORD_BYTES:
                 del memo[word]
         return packed
 
+    def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their packed ids, from one text of all: an id belongs to the word that it begins in."""
+        texts = [word.decode() for word in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        packed, begins = array("I", found.ids).tobytes(), [begin for begin, _ in found.offsets]
+        at = first = 0
+        for word, text in zip(words, texts):
+            at += len(text) + 1
+            last = bisect_left(begins, at, first)
+            yield word, packed[4 * first:4 * last]
+            first = last
+
 
 @lru_cache(maxsize=2)
 def word_encoder_for(blob: bytes) -> WordEncoder:

@@ -60,3 +60,13 @@ def test_files_hold_all_documents_in_order(spark, documents, tokenizer_dir, tmp_
         at += r.n_tokens
     window = token_files.read_window(spark, str(tmp_path / "f"), 100, 50).orderBy("position").collect()
     assert [r.id for r in window] == stream[100:150]
+
+
+def test_remembered_words_equal_plain_encoding(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_files, "MEMO_WORDS", 300)  # words are forgotten many times
+    encoder, rng = token_files.WordEncoder(open(f"{tokenizer_dir}/word_bpe_49k.json", "rb").read()), random.Random(3)
+    alphabets = ("abAB,.'s  \n", "aé́कक़Å ,.x", "\x1c\x1f\x85\xa0 　 ab.", "İSΣς'Ssß 12,3. 4", "한하 🙂‍,.a")
+    for _ in range(1500):
+        text = "".join(rng.choice(rng.choice(alphabets)) for _ in range(rng.randint(0, 60)))
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode_packed(text), "<u4").tolist() == want
