@@ -29,6 +29,8 @@ MOST_PASSES = 2
 BLOCKS = 1024
 #: Words that an output shard should hold; the number of shards is the power of two that comes near it.
 SHARD_WORDS = 50_000_000
+#: Random parts of a shard, so that several tasks shuffle, write and later read it.
+SHARD_PARTS = 64
 #: With at most this many sources, the table of drawn blocks is small enough to be sent to every task.
 BROADCAST_SOURCES = 200
 
@@ -136,4 +138,5 @@ def mixed_rows(mixed: DataFrame, mix: str = "mix", seed: int = 11) -> DataFrame:
     names = [F.col(f"`{name}`") for name in mixed.columns if name != mix]
     copies = mixed.select(F.struct(*names).alias("row"), F.posexplode(f"`{mix}`.shards").alias("copy", "shard"))
     order = F.xxhash64(F.lit(seed), "row.doc_id", "row.text", "copy")
-    return copies.repartition("shard").sortWithinPartitions("shard", order).select("row.*")
+    made = copies.withColumn("order", order).withColumn("part", F.pmod("order", F.lit(SHARD_PARTS)))
+    return made.repartition("shard", "part").sortWithinPartitions("shard", "part", "order").select("row.*")
