@@ -4,9 +4,8 @@ Chain, in declared order: tokenize (word boundaries) and lowercase, drop
 English stop words, Porter stem, strip English possessives, drop Russian
 stop words, Snowball Russian stem. Stop-word removal leaves position gaps.
 
-Tokenizing and stop-word removal are built-in expressions (JVM side). The
-stemming stages map each distinct term through a pandas UDF (see
-``operators.text``).
+Tokenizing and English stop-word removal are built-in expressions (JVM side).
+The later stages run in one pandas UDF.
 """
 
 from __future__ import annotations
@@ -98,7 +97,10 @@ _RU_STOP_SET = frozenset(RUSSIAN_STOP_WORDS)
 
 
 def analyzer_udf(upto: str):
-    """A pandas UDF mapping terms through the chain up to ``upto``."""
+    """A pandas UDF mapping terms through the chain up to ``upto``; each distinct term of a batch is mapped once.
+
+    It counts as nondeterministic, or a filter on its result would run it a second time.
+    """
     if upto not in STAGES:
         raise ValueError(f"unknown stage {upto!r}")
     from reelsync.session import ship_python_helpers
@@ -106,6 +108,6 @@ def analyzer_udf(upto: str):
 
     @pandas_udf("string")
     def analyze(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: None if t is None else analyze_term(t, upto))
+        return terms.map({t: analyze_term(t, upto) for t in terms.dropna().unique()})
 
-    return analyze
+    return analyze.asNondeterministic()

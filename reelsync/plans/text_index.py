@@ -90,7 +90,8 @@ def build_term_index(spark: SparkSession, source_dir: str, target: str | None =
     """Inverted term index of all analyzed text fields, written by collection and field."""
     terms = text.term_rows(_text_values_of(_all_documents(spark, source_dir)))
     folder = target or new_run_folder(spark, "terms")
-    terms.write.partitionBy("collection", "field").parquet(f"{folder}/terms")
+    # Rebalancing gives each field few files, and splits large fields over several tasks.
+    terms.hint("rebalance", "collection", "field").write.partitionBy("collection", "field").parquet(f"{folder}/terms")
     return spark.read.parquet(f"{folder}/terms").select("collection", "field", "term", "id", "tf")
 
 
@@ -119,18 +120,19 @@ def flatten_nested_refs(spark: SparkSession, source_dir: str) -> DataFrame:
 def update_term_index(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Maintain the movies term index incrementally.
 
-    The index starts from the stored movie bodies; a cycle's changed-film
-    documents then replace the term rows of exactly the documents they
-    rewrite (all rows of a rewritten id go, its new rows come in). Only the
-    buckets of touched ids are rewritten.
+    If ``target`` has no index yet, one is built from the stored movie bodies. A
+    cycle's changed-film documents then replace the term rows of exactly the
+    documents they rewrite (all rows of a rewritten id go, its new rows come
+    in). Only the buckets of touched ids are rewritten.
     """
     kv, saved = _start(spark, source_dir)
     t = _target(spark, target, "term-update")
     store = CollectionStore(spark, f"{t.root}/indexes")
-    stored = (read_table(spark, source_dir, "indexed_doc")
-              .where(F.col("collection") == "movies")
-              .select(F.col("doc_id").alias("id"), "body"))
-    store.replace("movie_terms", text.term_rows(text.movie_text_from_json(stored)))
+    if not store.exists("movie_terms"):
+        stored = (read_table(spark, source_dir, "indexed_doc")
+                  .where(F.col("collection") == "movies")
+                  .select(F.col("doc_id").alias("id"), "body"))
+        store.replace("movie_terms", text.term_rows(text.movie_text_from_json(stored)))
     delta_docs = movies_by_film(kv, cursor_texts(saved)["filmwork_fw"]).documents \
         .checkpoint(eager=True)
     new_terms = text.term_rows(text.text_values(delta_docs, "movies"))
