@@ -3,8 +3,8 @@
 A text is a weighted set of shingles of five words: term frequency times an
 inverse document frequency. Consistent weighted sampling picks one shingle in
 each of 64 bins so that two texts pick the same with a probability of their
-weighted Jaccard similarity. Four picks make a band; texts that agree in a band
-are candidates. Candidates are compared shingle by shingle, and links of at
+weighted Jaccard similarity. A second sketch does the same for the plain one.
+Four picks make a band; texts that agree in a band of either sketch are candidates. Candidates are compared shingle by shingle, and links of at
 least the wanted similarity are joined to classes.
 
 Equal texts are one node all the way, so copies cost nothing but their row.
@@ -165,6 +165,22 @@ def bands(picks: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def both_sketches(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sketch of the weighted shingles and that of the plain set, one for each measure of ``similarity``.
+    They are the same for a text whose shingles all weigh 1."""
+    weighted = sketch(found, weights)
+    return np.stack([weighted, weighted if (weights == 1).all() else sketch(found, np.ones(len(found)))])
+
+
+def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """In how many bins the codes of ``x`` (rows) and ``y`` (columns) agree, by the measure that finds them more alike."""
+    x, y = (np.ascontiguousarray(codes.reshape(-1, 2, BINS).transpose(2, 1, 0)) for codes in (x, y))
+    alike = np.zeros((2, x.shape[2], y.shape[2]), np.uint8)
+    for a, b in zip(x, y):
+        alike += (a[:, :, None] == b[:, None, :]).view(np.uint8)
+    return alike.max(axis=0)
+
+
 def similarity(a: tuple, b: tuple) -> float:
     """The larger of the weighted and the plain Jaccard similarity of two texts,
     each given as sorted shingles and weights. A very common passage weighs
@@ -183,9 +199,7 @@ def spanning_pairs(codes: np.ndarray) -> np.ndarray:
     """The pairs of rows that hold a bucket together best: spanning forests of the
     largest sketch similarities, each without the pairs of those before."""
     n = len(codes)
-    alike = np.zeros((n, n), np.int16)
-    for column in codes.T:
-        alike += column[:, None] == column
+    alike = agreement(codes, codes)
     alike[alike < SKETCH_SIMILARITY * BINS] = 0
     np.fill_diagonal(alike, 0)
     pairs = []
@@ -213,7 +227,9 @@ def spanning_pairs(codes: np.ndarray) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame, weights) -> DataFrame:
-    """``node`` (a digest of the text), ``doc_id``, band keys and one byte of each pick; no bands without words."""
+    """``node`` (a digest of the text), ``doc_id``, band keys and one byte of each pick; no bands without words.
+
+    The bands of both sketches share their keys, so a text with equal sketches has each band once."""
 
     @F.arrow_udf("bands array<long>, codes binary")
     def sketched(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -221,8 +237,8 @@ def _sketches(documents: DataFrame, weights) -> DataFrame:
             keys, codes = [], []
             for text in texts_of(column):
                 found, counts = shingles(text)
-                picks = sketch(found, counts * weights.value.of(found)) if len(found) else None
-                keys.append([] if picks is None else bands(picks))
+                picks = both_sketches(found, counts * weights.value.of(found)) if len(found) else None
+                keys.append([] if picks is None else np.unique(np.r_[bands(picks[0]), bands(picks[1])]))
                 codes.append(b"" if picks is None else picks.astype(np.uint8).tobytes())
             yield pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(codes, pa.binary())],
                                              ["bands", "codes"])
@@ -259,7 +275,7 @@ def _bucket_pairs(texts: DataFrame) -> DataFrame:
             end = table.num_rows if batch is None else int(starts[-1])
             rest = None if batch is None else table.slice(end).to_batches()[0]
             nodes = table.column("node").to_pylist()
-            codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(-1, BINS)
+            codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(-1, 2 * BINS)
             left, right = [], []
             for a, b in zip(starts, np.r_[starts[1:], table.num_rows]):
                 if b - a == 1 or a >= end:

@@ -77,3 +77,17 @@ def test_search_equals_brute_force(spark):
         order = [j for j in np.lexsort((np.arange(400), -cosines)) if j != i][:5]
         want += [(i, rank, int(j)) for rank, j in enumerate(order, 1)]
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == want
+
+
+def test_edits_of_a_very_common_text_join_it(spark):
+    rng = np.random.default_rng(11)
+    common = [f"w{i}" for i in range(800)]
+    rows = [" ".join(common)] * 50 + [" ".join(f"v{i}" for i in rng.integers(0, 10**6, 100)) for _ in range(60)]
+    for i in range(40):  # 17 words of 800 differ: 0.81 alike as sets, 0.66 by weight
+        words = list(common)
+        for at in range(i, 782, 46):
+            words[at] = f"x{i}-{at}"
+        rows.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(df).collect()}
+    assert found == {i: i if 50 <= i < 110 else 0 for i in range(150)}
