@@ -8,20 +8,20 @@ Four picks make a band; texts that agree in a band of either sketch are candidat
 least the wanted similarity are joined to classes.
 
 Equal texts are one node all the way, so copies cost nothing but their row.
-Among the candidates of a band, only the pairs that hold them together best
-are compared (two spanning forests over the sketches): a family of n texts
-costs a multiple of n comparisons, not n squared, and every band offers other
-pairs.
+Among the candidates of a band, the pairs that hold them together best are
+compared first (two spanning forests over the sketches): a family of n similar
+texts costs a multiple of n comparisons, not n squared. Then every candidate pair
+whose texts are still in different classes is compared, so none is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import bound_batches, texts_of
@@ -33,12 +33,15 @@ BAND_ROWS = 4
 #: Shingles in this share of all documents or more get a lower weight, never under LEAST_WEIGHT; all rarer ones weigh 1.
 COMMON_SHARE = 0.005
 LEAST_WEIGHT = 0.3
-#: Shingles counted together before their counts are passed on, and members of a band's bucket compared together.
+#: Shingles counted or remembered together, and members of a band's bucket compared together.
 COUNTED_SHINGLES = 2_000_000
 BUCKET_ROWS = 1_000
 #: Sketches of candidates must agree in this share of the bins: similar texts fall below it once in a thousand times.
 SKETCH_SIMILARITY = 0.62
 FORESTS = 2
+#: Pairs passed on together, and the sides of a block on which a bucket's members stand.
+PAIR_ROWS = 100_000
+MAIN_COLUMN, OUTSIDE_COLUMN, OUTSIDE_ROW = range(3)
 MEMO_WORDS = 500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -256,12 +259,51 @@ def _id(doc_id):
 
 
 def _bucket_pairs(texts: DataFrame) -> DataFrame:
-    """Candidate pairs ``a, b`` of texts that share a band, each once."""
+    """Candidate pairs ``a, b`` that hold the texts of each band's buckets together, each once."""
     members = texts.select("node", "codes", F.explode("bands").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    # Large buckets are dealt out to parts; every band parts a family in another way.
+    # Large buckets are dealt out to parts; ``_crossing_pairs`` finds what should join them.
     part = F.pmod(F.xxhash64("key", "node"), F.ceil(F.col("size") / BUCKET_ROWS))
     members = members.join(shared, "key").select("key", part.alias("part"), "node", "codes")
+    return _pairs_within(members, ["key", "part"], lambda group, codes: spanning_pairs(codes).T)
+
+
+def _crossing_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """All candidate pairs ``a, b`` of texts that share a band but no component (``root``) yet, each once.
+
+    In each bucket, the members outside its largest component meet all members.
+    Both sides are dealt out to blocks, and every pair of blocks is a group of its own."""
+    members = texts.join(roots, "node", "left").select(
+        "node", "codes", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("key"))
+    buckets = (members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("key").agg(F.sum("n").alias("size"), F.max(F.struct("n", "root")).alias("main")).where("size > main.n"))
+    place, outside = F.xxhash64("node"), F.col("root") != F.col("main.root")
+    high, wide = F.ceil((F.col("size") - F.col("main.n")) / BUCKET_ROWS), F.ceil(F.col("size") / BUCKET_ROWS)
+
+    def cell(row: Column, column: Column, side: Column) -> Column:
+        return F.struct(row.alias("row"), column.alias("column"), side.alias("side"))
+
+    own = F.transform(F.sequence(F.lit(0), wide - 1), lambda i: cell(F.pmod(place, high), i, F.lit(OUTSIDE_ROW)))
+    met = F.transform(F.sequence(F.lit(0), high - 1),
+                      lambda i: cell(i, F.pmod(place, wide), F.when(outside, OUTSIDE_COLUMN).otherwise(MAIN_COLUMN)))
+    cells = F.explode(F.when(outside, F.concat(own, met)).otherwise(met))
+    members = members.join(buckets, "key").select("key", "node", "codes", "root", cells.alias("cell"))
+
+    def crossing(group: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        side, root = group.column("side").to_numpy(), group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        rows, columns = np.flatnonzero(side == OUTSIDE_ROW), np.flatnonzero(side != OUTSIDE_ROW)
+        alike = agreement(codes[rows], codes[columns]) >= SKETCH_SIMILARITY * BINS
+        alike &= root[rows][:, None] != root[columns]
+        # Two members outside the largest component meet twice.
+        alike &= (side[columns] == MAIN_COLUMN) | (rows[:, None] < columns)
+        i, j = np.nonzero(alike)
+        return rows[i], columns[j]
+
+    return _pairs_within(members.select("key", "cell.*", "node", "codes", "root"), ["key", "row", "column"], crossing)
+
+
+def _pairs_within(members: DataFrame, by: list[str], find: Callable[[pa.Table, np.ndarray], tuple]) -> DataFrame:
+    """The pairs of nodes ``a < b``, each once, that ``find`` names by their places in a group and its codes."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -269,24 +311,23 @@ def _bucket_pairs(texts: DataFrame) -> DataFrame:
             table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks()
             if not table.num_rows:
                 continue
-            keys = np.stack([table.column(name).to_numpy() for name in ("key", "part")])
+            keys = np.stack([table.column(name).to_numpy() for name in by])
             starts = np.flatnonzero(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)])
-            # The last bucket may go on in the next batch.
+            # The last group may go on in the next batch.
             end = table.num_rows if batch is None else int(starts[-1])
             rest = None if batch is None else table.slice(end).to_batches()[0]
-            nodes = table.column("node").to_pylist()
+            nodes = table.column("node").combine_chunks()
             codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(-1, 2 * BINS)
-            left, right = [], []
             for a, b in zip(starts, np.r_[starts[1:], table.num_rows]):
                 if b - a == 1 or a >= end:
                     continue
-                for i, j in spanning_pairs(codes[a:b]):
-                    x, y = sorted((nodes[a + i], nodes[a + j]))
-                    left.append(x)
-                    right.append(y)
-            yield pa.RecordBatch.from_pydict({"a": pa.array(left, pa.binary()), "b": pa.array(right, pa.binary())})
+                i, j = find(table.slice(a, b - a), codes[a:b])
+                # A group is in the order of its nodes.
+                low, high = a + np.minimum(i, j), a + np.maximum(i, j)
+                for k in range(0, len(low), PAIR_ROWS):
+                    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x[k:k + PAIR_ROWS])) for x in (low, high)], ["a", "b"])
 
-    return (members.repartition("key", "part").sortWithinPartitions("key", "part", "node")
+    return (members.repartition(*by).sortWithinPartitions(*by, "node")
             .mapInArrow(paired, "a binary, b binary").distinct())
 
 
@@ -295,17 +336,36 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
+def _lent_texts(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of all ends of the pairs.
+
+    One row lends its text to each node that is compared; its id is part of the key, which spreads the copies."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    lenders = ends.join(nodes, "node").select("node", _id(F.col("least")).alias("id"))
+    return (documents.select(_node(F.col("text")).alias("node"), _id(F.col("doc_id")).alias("id"), "text")
+            .join(lenders, ["node", "id"]).dropDuplicates(["node", "id"]).select("node", "text").checkpoint())
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
 
     @F.arrow_udf("double")
-    def compared(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        last, result, known = None, [], None
-        for left, right in zip(lefts.to_pylist(), rights.to_pylist()):
-            if left != last:  # pairs arrive sorted by their left text
-                last, known = left, _weighed(left, weights.value)
-            result.append(similarity(known, _weighed(right, weights.value)))
-        return pa.array(result, pa.float64())
+    def compared(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, held = {}, 0  # the texts of a family come back in many pairs
+
+        def weighed(text: str) -> tuple[np.ndarray, np.ndarray]:
+            nonlocal held
+            if text not in known:
+                if held >= COUNTED_SHINGLES:
+                    known.clear()
+                    held = 0
+                known[text] = _weighed(text, weights.value)
+                held += len(known[text][0]) + 1
+            return known[text]
+
+        for lefts, rights in columns:
+            yield pa.array([similarity(weighed(left), weighed(right)) for left, right in
+                            zip(lefts.to_pylist(), rights.to_pylist())], pa.float64())
 
     right = pairs.join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
     both = right.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
@@ -354,13 +414,14 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     rows = _sketches(documents, weights).select("doc_id", "node", "made.*").checkpoint()
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"),
                                      F.first("codes").alias("codes"))
+    nodes = nodes.checkpoint()
     pairs = _bucket_pairs(nodes).checkpoint()
-    # One row lends its text to each node that is compared; its id is part of the key, which spreads the copies.
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    lenders = ends.join(nodes, "node").select("node", _id(F.col("least")).alias("id"))
-    texts = (documents.select(_node(F.col("text")).alias("node"), _id(F.col("doc_id")).alias("id"), "text")
-             .join(lenders, ["node", "id"]).dropDuplicates(["node", "id"]).select("node", "text").checkpoint())
-    roots = connected(_verified(pairs, texts, weights, least))
+    roots = connected(_verified(pairs, _lent_texts(documents, nodes, pairs), weights, least))
+    # What failed may have stood in for a similar pair: all candidates that would still join two components are compared.
+    left = _crossing_pairs(nodes, roots).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    if not left.isEmpty():
+        links = _verified(left, _lent_texts(documents, nodes, left), weights, least)
+        roots = connected(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     known = nodes.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = known.checkpoint()
     classes = known.groupBy("root").agg(F.min("least").alias("class_id"))

@@ -1,6 +1,7 @@
 """Chat formatting, near-duplicates, mixing and vector search against brute force."""
 
 import numpy as np
+import pytest
 
 from reelsync.llm import chat_format, near_duplicates, source_mix, vector_search
 
@@ -91,3 +92,27 @@ def test_edits_of_a_very_common_text_join_it(spark):
     df = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(df).collect()}
     assert found == {i: i if 50 <= i < 110 else 0 for i in range(150)}
+
+
+@pytest.mark.parametrize("bucket_rows", [4])
+def test_only_partner_is_found_among_relatives(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", bucket_rows)
+    rng = np.random.default_rng(3)
+    common = [f"w{i}" for i in range(300)]
+    texts = [" ".join(common)]
+    for i in range(300):  # all are about 0.65 alike; with 6 edits a text is 0.81 like the first one and like no other
+        words = list(common)
+        for at in rng.permutation(58)[:6 if i % 4 else 9]:
+            words[5 * at + 5] = f"x{i}-{at}"
+        texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    weights = near_duplicates.count_shingles(df)
+    sets = [(found, n * weights.of(found)) for found, n in map(near_duplicates.shingles, texts)]
+    root = np.arange(len(texts))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if root[i] != root[j] and near_duplicates.similarity(a, b) >= near_duplicates.SIMILARITY:
+                root[root == max(root[i], root[j])] = min(root[i], root[j])
+    assert 1 < len(set(root)) < 100
+    found = near_duplicates.duplicate_classes(df).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
