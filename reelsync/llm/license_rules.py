@@ -1,7 +1,8 @@
 """Licence notices found by their sentences.
 
-Texts are cut into sentences, which are normalised and looked up among the
-known sentences of licences. A text then is a short sequence of sentence
+Texts are normalised and searched for the known sentences of licences. A known
+sentence starts and ends where one of the text does; within it, marks and line ends
+do not matter, so notices are found however they are wrapped. A text then is a short sequence of sentence
 identifiers, and each rule names the identifiers that a licence shows in order;
 known sentences of other licences may stand between them. Everything is built-in
 functions on one row, so no rows are moved.
@@ -9,6 +10,8 @@ functions on one row, so no rows are moved.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,12 +19,14 @@ from pyspark.sql import functions as F
 SENTENCES = {
     "apache-name": "licensed under the apache license version 2 0",
     "apache-grant": "licensed under the apache license version 2 0 the license",
+    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license "
                     "is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-name": "released under the mit license",
     "mit-heading": "the mit license",
+    "mit-long-heading": "the mit license mit",
     "mit-short-heading": "mit license",
     "mit-notice": "the above copyright notice and this permission notice shall be included in all copies or "
                   "substantial portions of the software",
@@ -34,11 +39,19 @@ SENTENCES = {
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                 "general public license as published by the free software foundation either version 3 of the license "
                 "or at your option any later version",
+    "gpl-2-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                  "general public license as published by the free software foundation either version 2 of the license "
+                  "or at your option any later version",
+    "gpl-2-only": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                  "general public license version 2 as published by the free software foundation",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even "
                 "the implied warranty of merchantability or fitness for a particular purpose",
     "cc-by-nc-name": "licensed under cc by nc 4 0",
     "cc-by-name": "licensed under cc by 4 0",
     "cc-by-sa-name": "licensed under cc by sa 4 0",
+    "cc-by-nc-notice": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-notice": "this work is licensed under a creative commons attribution 4 0 international license",
+    "cc-by-sa-notice": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
     "cc-0-name": "released under cc0 1 0",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
@@ -53,18 +66,25 @@ SENTENCES = {
 RULES = [
     ("Apache-2.0", ["apache-name"]),
     ("Apache-2.0", ["apache-grant"]),
+    ("Apache-2.0", ["apache-asf"]),
     ("Apache-2.0", ["apache-use", "apache-copy", "apache-as-is"]),
     ("MIT", ["mit-name"]),
     ("MIT", ["mit-heading", "mit-notice"]),
+    ("MIT", ["mit-long-heading", "mit-notice"]),
     ("MIT", ["mit-short-heading", "mit-notice"]),
     ("MIT", ["mit-notice", "mit-as-is"]),
     ("GPL-3.0", ["gpl-3-name"]),
     ("GPL-3.0", ["gpl-heading", "gpl-3-version"]),
     ("GPL-3.0", ["gpl-free", "gpl-hope"]),
     ("GPL-2.0", ["gpl-heading", "gpl-2-version"]),
+    ("GPL-2.0", ["gpl-2-free", "gpl-hope"]),
+    ("GPL-2.0", ["gpl-2-only"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-name"]),
+    ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
     ("CC0-1.0", ["cc-0-name"]),
     ("BSD", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD", ["bsd-grant", "bsd-source"]),
@@ -73,28 +93,42 @@ RULES = [
 
 #: Sentences end at a mark that white space follows, and at the end of a line. A line that goes on with a small
 #: letter, perhaps behind comment signs, is wrapped: the sentence does not end there.
-SENTENCE_END = r"[.!?:;][\"')\]]*\s+|\n(?![\s*#/]*\p{Ll})"
+SENTENCE_END = r"[.!?:;][\"')\]]*\s+|\n(?![ \t\r*#/]*\p{Ll})"
+
+#: Characters that no text uses stand for the end of a sentence and for the start of a known one.
+_END, _KNOWN = "\uffff", "\ufffe"
+
+
+def normalised(text: Column) -> Column:
+    """Lower case, with a sign before each sentence and every run of other characters than letters and digits as one space."""
+    ends = F.regexp_replace(F.coalesce(text, F.lit("")), SENTENCE_END, _END)
+    return F.concat(F.lit(_END), F.regexp_replace(F.lower(ends), rf"[^\p{{L}}\p{{N}}{_END}]+", " "))
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case, with every run of other characters than letters and digits as one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _with(value: Column, made: Callable[[Column], Column]) -> Column:
+    """What ``made`` builds from a value that is computed once."""
+    return F.get(F.transform(F.array(value), made), F.lit(0))
 
 
 def sentence_ids(text: Column, sentences: dict[str, str] | None = None) -> Column:
     """The known sentences of a text in order, as an array of ``position`` (from 0, among all sentences) and ``id``."""
     known = sentences or SENTENCES
     ids, forms = F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values()))
-    longest, shortest = max(map(len, known.values())), min(map(len, known.values()))
+    gap = f"[ {_END}]+"
+    pattern = f"{_END} ?({'|'.join(form.replace(' ', gap) for form in known.values())})(?= ?(?:{_END}|$))"
 
-    def looked_up(sentence: Column, position: Column) -> Column:
-        # A sentence keeps its letters and digits: only one of about a known length needs a closer look.
-        near = (F.length(sentence) >= shortest) & (F.length(sentence) <= 4 * longest)
-        place = F.when(near, F.array_position(forms, normalised(sentence))).otherwise(0)
-        return F.struct(position.alias("position"), F.get(ids, (place - 1).cast("int")).alias("id"))
+    def numbered(normal: Column, found: Column) -> Column:
+        pieces = F.split(F.regexp_replace(normal, pattern, f"{_END}{_KNOWN}$1"), _END)
+        # The text starts with a sign, so its first sentence is the second piece.
+        starts = F.array_compact(F.transform(pieces, lambda piece, i: F.when(piece.startswith(_KNOWN), i - 1)))
+        return F.zip_with(starts, found, lambda position, form: F.struct(
+            position.alias("position"),
+            F.get(ids, (F.array_position(forms, F.regexp_replace(form, gap, " ")) - 1).cast("int")).alias("id")))
 
-    found = F.transform(F.split(F.coalesce(text, F.lit("")), SENTENCE_END), looked_up)
-    return F.filter(found, lambda x: x["id"].isNotNull())
+    return _with(normalised(text), lambda normal: _with(
+        F.regexp_extract_all(normal, F.lit(pattern), F.lit(1)),
+        lambda found: F.when(F.size(found) > 0, numbered(normal, found)).otherwise(
+            F.array().cast("array<struct<position:int,id:string>>"))))
 
 
 def find_licences(df: DataFrame, text: str = "text", licences: str = "licences", evidence: str = "licence_sentences",

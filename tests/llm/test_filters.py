@@ -81,3 +81,56 @@ def test_licences_by_sentence_and_order(spark):
     df = spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, licences long")
     found = {r.doc_id: r.licences for r in license_rules.find_licences(df).collect()}
     assert found == {0: ["MIT", "all-rights-reserved"], 1: ["BSD"], 2: [], 3: [], 4: []}
+
+
+NOTICES = {
+    "Apache-2.0": """# The ASF licenses this file to You under the Apache License, Version 2.0
+# (the "License"); you may not use this file except in compliance with
+# the License.  You may obtain a copy of the License at
+#
+#    http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+""",
+    "MIT": """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+""",
+    "GPL-3.0": """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+""",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons\nAttribution 4.0 International License.",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+""",
+}
+NOTICES["GPL-2.0"] = NOTICES["GPL-3.0"].replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+
+
+def test_published_notices_as_wrapped(spark):
+    texts = list(NOTICES.items()) + [("Apache-2.0", NOTICES["Apache-2.0"].split("(the \"License\"); ")[1].replace("you may", "You may", 1))]
+    df = spark.createDataFrame([(name, f"import os\n\n{text}\nSome more.") for name, text in texts], "name string, text string")
+    for row in license_rules.find_licences(df).collect():
+        assert row.licences == [row.name], row
+        assert row.licence_sentences[0].position >= 2
+
+
+def test_every_rule_finds_its_sentences_when_wrapped(spark):
+    wrapped = [(licence, "Text.\n" + ".\n".join(license_rules.SENTENCES[i].upper().replace(" ", "\n") for i in ids) + ".\nText.")
+               for licence, ids in license_rules.RULES]
+    df = spark.createDataFrame(wrapped, "name string, text string")
+    assert all(row.name in row.licences for row in license_rules.find_licences(df).collect())
