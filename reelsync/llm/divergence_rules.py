@@ -4,7 +4,8 @@ Two histograms describe a text: the classes of its characters, and its common
 words. Each is compared with the references of all languages by the
 Jensen-Shannon distance (0: alike, 1: nothing shared). A text passes if one
 language is near enough in both. Short texts have ragged histograms, so a
-distance counts only from a minimum length on.
+distance counts only from a minimum length on. A text in a language that has too
+few words for a reference is judged by its counts only.
 
 References are summed over all documents of a language: a few hundred numbers
 for each, however large the corpus is.
@@ -28,10 +29,11 @@ from reelsync.llm.batches import bound_batches, texts_of
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
-#: A word is common in a language if it makes up this share of the language's words, and a language has a
-#: reference if it makes up this share of all words: so there are at most 200 words for each of 100 languages.
+#: A word is common in a language if it makes up this share of the language's words: so there are at most 200 for each.
 COMMON_WORD_SHARE = 1 / 200
-LANGUAGE_SHARE = 1 / 100
+#: A language has a reference from this many words on, whatever else the corpus holds: a common word then occurs
+#: ten times or more.
+LEAST_REFERENCE_WORDS = 2_000
 #: Rarer words are not passed on from one batch; a common word's count is low by this share at most.
 BATCH_SHARE = COMMON_WORD_SHARE / 50
 
@@ -114,7 +116,7 @@ class LanguageReference:
 
 
 def language_references(documents: DataFrame, text: str = "text", language: str = "lang") -> list[LanguageReference]:
-    """The references of all languages that hold a notable share of the words in ``documents``.
+    """The references of all languages that have enough words in ``documents`` for a stable histogram.
 
     Texts without a language lend nothing. An empty table has no references."""
     bound_batches(documents.sparkSession)
@@ -140,8 +142,7 @@ def language_references(documents: DataFrame, text: str = "text", language: str
     # Written once: the corpus is not counted again for the second look at the sums.
     sums = sums.checkpoint()
     totals = sums.where("kind = 'words'").select("lang", F.col("n").alias("total"))
-    corpus = totals.agg(F.sum("total")).first()[0] or 0
-    known = totals.where((F.col("total") > 0) & (F.col("total") >= LANGUAGE_SHARE * corpus))
+    known = totals.where(F.col("total") >= LEAST_REFERENCE_WORDS)
     found = (sums.join(F.broadcast(known), "lang")
              .where((F.col("kind") != "word") | (F.col("n") >= COMMON_WORD_SHARE * F.col("total"))).collect())
     references = []
@@ -177,39 +178,45 @@ RESULT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "kept boolean, class_distance double, word_distance double")
 
 
-def judge(texts: list[str], references: list[LanguageReference]) -> list[dict]:
-    """The counts and the verdict for each text, with its distances from the nearest reference."""
+def judge(texts: list[str], languages: list[str | None], references: list[LanguageReference]) -> list[dict]:
+    """The counts and the verdict for each text, with its distances from the nearest reference.
+
+    The distances do not count for a text whose language has no reference."""
     by_class, by_word = distances(texts, references)
+    comparable = {None} | {reference.language for reference in references}
     rows = []
-    for text, classes, words in zip(texts, by_class, by_word):
+    for text, language, classes, words in zip(texts, languages, by_class, by_word):
         row = base_counts(text)
         failed = row["n_words"] < LEAST_WORDS or 100 * row["n_repeat_words"] > MOST_REPEATED_PERCENT * row["n_words"]
         # The share of each limit that a distance takes up, where the text is long enough for it.
         used = np.maximum(classes / FARTHEST_CLASSES * (len(text) >= LEAST_CHARS_COMPARED),
                           words / FARTHEST_WORDS * (row["n_words"] >= LEAST_WORDS_COMPARED))
         near = int(used.argmin()) if len(used) else None
-        rows.append(row | {"base_failed": failed, "kept": not failed and (near is None or bool(used[near] <= 1)),
+        regular = near is None or language not in comparable or bool(used[near] <= 1)
+        rows.append(row | {"base_failed": failed, "kept": not failed and regular,
                            "class_distance": None if near is None else float(classes[near]),
                            "word_distance": None if near is None else float(words[near])})
     return rows
 
 
 def apply_rules(df: DataFrame, references: list[LanguageReference], text: str = "text",
-                verdict: str = "rules") -> DataFrame:
+                verdict: str = "rules", language: str = "lang") -> DataFrame:
     """Add the struct ``verdict`` with the counts, ``base_failed`` and ``kept`` for every whole text.
 
-    Null texts count as empty, and empty texts fail. Without references, only
-    the counts decide. A column called like ``verdict`` is replaced; all rows
+    Null texts count as empty, and empty texts fail. Without a reference for
+    the text's language, only the counts decide; a text of unknown language is
+    compared with all references. A column called like ``verdict`` is replaced; all rows
     and other columns are kept."""
     bound_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(references)
 
     @F.arrow_udf(RESULT)
-    def judged(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def judged(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kinds = [pa.int64()] * 5 + [pa.bool_()] * 2 + [pa.float64()] * 2
         kind = pa.struct(list(zip([part.split()[0] for part in RESULT.split(", ")], kinds)))
-        for column in columns:
-            texts = texts_of(column)
-            yield pa.array([row for i in range(0, len(texts), 200) for row in judge(texts[i:i + 200], shared.value)], kind)
+        for column, named in columns:
+            texts, languages = texts_of(column), named.to_pylist()
+            yield pa.array([row for i in range(0, len(texts), 200)
+                            for row in judge(texts[i:i + 200], languages[i:i + 200], shared.value)], kind)
 
-    return df.withColumn(verdict, judged(F.col(f"`{text}`")))
+    return df.withColumn(verdict, judged(F.col(f"`{text}`"), F.col(f"`{language}`")))

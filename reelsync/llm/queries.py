@@ -99,7 +99,7 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document, against references from the whole corpus."""
     documents = _table(spark, folder, "documents")
     references = divergence_rules.language_references(documents)
-    return divergence_rules.apply_rules(documents.select("doc_id", "text"), references).select("doc_id", "rules.*")
+    return divergence_rules.apply_rules(documents.select("doc_id", "text", "lang"), references).select("doc_id", "rules.*")
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:

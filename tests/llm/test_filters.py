@@ -73,6 +73,17 @@ def test_rules_reject_other_make_up(spark):
     assert divergence_rules.language_references(df.limit(0)) == []
 
 
+def test_small_languages_are_kept(spark):
+    rng = np.random.default_rng(1)
+    # Made up: three languages without a common word, of 800,000, 4,000 and 400 words.
+    rows = [(f"{lang}{i}", " ".join(f"{lang}{word}" for word in rng.integers(0, 60, size)), lang)
+            for lang, count, size in (("ab", 400, 2000), ("cd", 20, 200), ("ef", 2, 200)) for i in range(count)]
+    df = spark.createDataFrame(rows, "doc_id string, text string, lang string")
+    references = divergence_rules.language_references(df)
+    assert [reference.language for reference in references] == ["ab", "cd"]
+    assert divergence_rules.apply_rules(df, references).where("not rules.kept").count() == 0
+
+
 def test_licences_by_sentence_and_order(spark):
     wrapped = ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided "
                "that the following conditions are met:\nRedistributions of source code must retain the above copyright notice, "
