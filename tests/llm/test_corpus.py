@@ -94,7 +94,7 @@ def test_edits_of_a_very_common_text_join_it(spark):
     assert found == {i: i if 50 <= i < 110 else 0 for i in range(150)}
 
 
-@pytest.mark.parametrize("bucket_rows", [4])
+@pytest.mark.parametrize("bucket_rows", [4, 1000])
 def test_only_partner_is_found_among_relatives(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(near_duplicates, "BUCKET_ROWS", bucket_rows)
     rng = np.random.default_rng(3)
