@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm import (
-    chat_format, compression_quality, divergence_rules, license_rules, near_duplicates, prefix_bpe, source_mix,
-    token_files, toxicity_neighbours, vector_search,
+    chat_format, compression_quality, divergence_rules, license_rules, merkle_manifest, near_duplicates, piece_table,
+    prefix_bpe, source_mix, token_files, toxicity_neighbours, vector_search,
 )
 from reelsync.session import new_run_folder
 
@@ -124,3 +124,29 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     embeddings = _table(spark, folder, "embeddings")
     return vector_search.search(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against a manifest of all of them, after the line breaks of about half were lost."""
+    path, columns = new_run_folder(spark, "manifest"), ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    merkle_manifest.write_manifest(
+        _table(spark, folder, "documents"), path, columns, key="doc_id", group="source",
+        keep={"received": merkle_manifest.row_digest([*map(F.col, columns[:-1]), received])})
+    proofs = merkle_manifest.prove(spark, path)
+    siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "")
+    return (proofs.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                          merkle_manifest.folded(F.col("kept.received"), F.col("steps")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and back: token count and digests of the ids and of the decoded text."""
+    model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    encoded = piece_table.encode_text(_table(spark, folder, "documents").select("doc_id", "text"), model)
+    decoded = piece_table.decode_ids(F.col("piece_ids"), spark, model)
+    return (encoded.select("doc_id", "piece_ids", decoded.alias("decoded"))
+            .select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                    F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                    F.sha2("decoded", 256).alias("decoded_sha256")))
