@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm import (
-    chat_format, compression_quality, divergence_rules, license_rules, merkle_manifest, near_duplicates, piece_table,
-    prefix_bpe, source_mix, token_files, toxicity_neighbours, vector_search,
+    chat_format, compression_quality, divergence_rules, license_rules, merkle_manifest, near_duplicates, phrase_mining,
+    piece_table, prefix_bpe, source_mix, token_files, toxicity_neighbours, vector_search,
 )
 from reelsync.session import new_run_folder
 
@@ -150,3 +150,8 @@ def piece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None
             .select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of two and three words in each language of the documents."""
+    return phrase_mining.collocations(_table(spark, folder, "documents"))
