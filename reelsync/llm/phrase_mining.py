@@ -1,16 +1,20 @@
 """Phrases that occur together more often than their parts suggest.
 
-Each task counts the three-word windows of its texts in a trie of word ids. Under
-a first word lies one hash container of the windows' endings; a container that
-grows too large bursts into one for each second word. When the trie is full, its
-largest subtrees are spilled whole, as sorted runs of phrases, and Spark merges
-the runs of all tasks by their prefix, the first two words. A window also counts
-the shorter phrases that it begins with, so one entry for each place is enough.
+A phrase is at most as frequent as its rarest word. Words are counted first, and
+a bitmap of fixed size marks the hashes of frequent ones; to all others phrases
+end as at a full stop. Then each task counts the three-word windows of its texts in
+a trie of word ids. Under a first word lies one hash container of the windows'
+endings; a container that grows too large bursts into one for each second word.
+When the trie is full, its largest subtrees are spilled whole, as sorted runs of
+phrases, and Spark merges the runs of all tasks by their prefix, the first two
+words. A window also counts the pair that it begins with, so one entry for each
+place is enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,10 @@ NUMBERED_BYTES = 64 * 1024 * 1024
 SPLIT_BYTES = 2 * 1024 * 1024
 RUN_ROWS = 100_000
 
+#: Bits that mark frequent words by their hash: 16 MB however many words there are. Where hashes meet, rare words
+#: are counted too, and left out later.
+MARK_BITS = 27
+
 ID_BITS = 21
 _ID = (1 << ID_BITS) - 1
 
@@ -38,22 +46,25 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"ab
 
 
 class _WordIds(dict):
-    """Numbers words from 1; 0 is the end of a piece and -1 the gap between two spaces."""
+    """Numbers the words of a language from 1. The end of a piece is 0, and so is a word that ``marks`` lack; -1 is the
+    gap between two spaces."""
 
-    def __init__(self):
+    def __init__(self, lang: str, marks: bytes | None):
         super().__init__({b"\n": 0, b"": -1})
+        self.seed, self.marks = zlib.crc32(f"{lang}\n".encode()), marks
         self.words, self.size = [b""], 0
 
     def __missing__(self, word: bytes) -> int:
+        self.size += len(word)
+        if self.marks:
+            place = zlib.crc32(word, self.seed) & (1 << MARK_BITS) - 1
+            if not self.marks[place >> 3] >> (place & 7) & 1:
+                self[word] = 0
+                return 0
         self[word] = number = len(self.words)
         self.words.append(word)
-        self.size += len(word)
         return number
 
-    @property
-    def full(self) -> bool:
-        return len(self.words) > NUMBERED_WORDS or self.size > NUMBERED_BYTES
-
 
 class _Burst(dict):
     """A container that has burst: second word to third word to count."""
@@ -112,10 +123,13 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
-def _run(group: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Spilled windows as sorted rows of phrases of one, two and three words, and one row of all words together."""
-    if not len(windows):
-        return
+def _rows(lang: str, heads: list[str], tails: list[str | None], counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(heads)), pa.array(heads, pa.string()), pa.array(tails, pa.string()),
+                                       pa.array(counts, pa.int64())], ["lang", "head", "tail", "n"])
+
+
+def _run(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Spilled windows as sorted rows of phrases of two and three words."""
     order = sorted(range(len(words)), key=words.__getitem__)  # the empty word, 0, stays first
     ranks = np.empty(len(words), np.int64)
     ranks[order] = np.arange(len(words))
@@ -123,21 +137,14 @@ def _run(group: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray
     sort = np.argsort(ranked)
     windows, counts = ranked[sort], counts[sort]
     named = [words[i].decode() for i in order]
-    pairs, pair_counts = _sums(windows >> ID_BITS, counts)
-    singles, single_counts = _sums(pairs >> ID_BITS, pair_counts)
     triples = windows & _ID > 0
-    whole = pairs & _ID > 0
-    for keys, numbers, width in (
-            (np.zeros(1, np.int64), counts.sum(keepdims=True), 1), (singles, single_counts, 1),
-            (pairs[whole], pair_counts[whole], 2), (windows[triples], counts[triples], 3)):
+    for keys, numbers, third in ((*_sums(windows >> ID_BITS, counts), False), (windows[triples], counts[triples], True)):
         for at in range(0, len(keys), RUN_ROWS):
             part = keys[at:at + RUN_ROWS]
-            ids = [(part >> shift * ID_BITS & _ID).tolist() for shift in range(width - 1, -1, -1)]
-            heads = [named[i] for i in ids[0]] if width == 1 else [f"{named[i]} {named[j]}" for i, j in zip(*ids[:2])]
-            tails = [named[i] for i in ids[2]] if width == 3 else [None] * len(part)
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(group, len(part)), pa.array(heads, pa.string()), pa.array(tails, pa.string()),
-                 pa.array(numbers[at:at + RUN_ROWS])], ["lang", "head", "tail", "n"])
+            pairs = part >> ID_BITS if third else part
+            heads = [f"{named[i]} {named[j]}" for i, j in zip((pairs >> ID_BITS).tolist(), (pairs & _ID).tolist())]
+            tails = [named[i] for i in (part & _ID).tolist()] if third else [None] * len(part)
+            yield _rows(lang, heads, tails, numbers[at:at + RUN_ROWS])
 
 
 def _blocks(texts: list[bytes]) -> Iterator[bytes]:
@@ -150,13 +157,9 @@ def _blocks(texts: list[bytes]) -> Iterator[bytes]:
         start = stop
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ids, tries = _WordIds(), {}
-
-    def spilled(keep: int) -> Iterator[pa.RecordBatch]:
-        for lang, trie in tries.items():
-            yield from _run(lang, ids.words, *trie.spill(keep // len(tries)))
-
+def _numbered(batches: Iterator[pa.RecordBatch], ids: dict[str, _WordIds], marks: bytes | None,
+              ) -> Iterator[tuple[str, np.ndarray]]:
+    """The texts of each language as word numbers, block by block. The numbers are given in ``ids``."""
     for batch in batches:
         langs, texts = {}, batch.column(1).cast(pa.binary())
         for lang, text in zip(batch.column(0).to_pylist(), texts.to_pylist()):
@@ -164,33 +167,96 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in langs.items():
             for block in _blocks(found):
                 split = block.replace(b"\n", b" \n ").split(b" ")
-                words = np.fromiter(map(ids.__getitem__, split), np.int64, len(split))
-                words = np.concatenate([words[words >= 0], [0, 0]])
-                first, second = words[:-2], words[1:-1]
-                third = np.where(second > 0, words[2:], 0)
-                windows = (first << 2 * ID_BITS | second << ID_BITS | third)[first > 0]
-                tries.setdefault(lang, PhraseTrie()).add(*np.unique(windows, return_counts=True))
-                if ids.full:
-                    yield from spilled(0)
-                    ids, tries = _WordIds(), {}
-                elif sum(trie.windows for trie in tries.values()) > TRIE_WINDOWS:
-                    yield from spilled(TRIE_WINDOWS // 2)
-    yield from spilled(0)
-
-
-def count_phrases(df: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """How often each phrase of one to three words occurs: ``lang, head, tail, n``.
+                if lang not in ids:
+                    ids[lang] = _WordIds(lang, marks)
+                words = np.fromiter(map(ids[lang].__getitem__, split), np.int64, len(split))
+                yield lang, words[words >= 0]
+
+
+def _full(ids: dict[str, _WordIds]) -> bool:
+    return sum(map(len, ids.values())) > NUMBERED_WORDS or sum(found.size for found in ids.values()) > NUMBERED_BYTES
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ids, counts = {}, {}
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            heads, found[0] = [word.decode() for word in ids[lang].words], found.sum()  # the empty word stands for all
+            for at in range(0, len(found), RUN_ROWS):
+                part = heads[at:at + RUN_ROWS]
+                yield _rows(lang, part, [None] * len(part), found[at:at + RUN_ROWS])
+
+    for lang, words in _numbered(batches, ids, None):
+        found = np.bincount(words[words > 0], minlength=len(ids[lang].words))
+        before = counts.get(lang, found[:0])
+        found[:len(before)] += before
+        counts[lang] = found
+        if _full(ids):
+            yield from counted()
+            ids.clear()
+            counts.clear()
+    yield from counted()
+
+
+def _count_windows(marks: Callable[[], bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, tries = {}, {}
+
+        def spilled(keep: int) -> Iterator[pa.RecordBatch]:
+            for lang, trie in tries.items():
+                yield from _run(lang, ids[lang].words, *trie.spill(keep // len(tries)))
+
+        for lang, words in _numbered(batches, ids, marks()):
+            words = np.concatenate([words, [0, 0]])
+            first, second = words[:-2], words[1:-1]
+            windows = first << 2 * ID_BITS | second << ID_BITS | words[2:]
+            tries.setdefault(lang, PhraseTrie()).add(*np.unique(windows[(first > 0) & (second > 0)], return_counts=True))
+            if _full(ids):
+                yield from spilled(0)
+                ids.clear()
+                tries.clear()
+            elif sum(trie.windows for trie in tries.values()) > TRIE_WINDOWS:
+                yield from spilled(TRIE_WINDOWS // 2)
+        yield from spilled(0)
+
+    return count
+
+
+def _marks(words: DataFrame) -> bytes:
+    """A bit for the hash of every word, gathered in pieces of 4 kB."""
+    place = F.crc32(F.concat_ws("\n", "lang", "head")).bitwiseAND((1 << MARK_BITS) - 1)
+    pieces = words.select(F.shiftright(place, 15).alias("piece"), place.bitwiseAND(32767).alias("bit")) \
+        .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    marks = bytearray(1 << MARK_BITS - 3)
+    for row in pieces.toLocalIterator():
+        marks[row.piece * 4096:(row.piece + 1) * 4096] = row.bits
+    return bytes(marks)
+
+
+def frequent_phrases(df: DataFrame, folder: str, text: str = "text", lang: str = "lang", least: int = 10) -> DataFrame:
+    """The phrases of one to three words that occur ``least`` times or more: ``lang, head, tail, n``.
 
     ``head`` holds the first two words and ``tail`` the third, or null. The row
     with an empty ``head`` counts all words of its language. Words are parted by
     spaces and tabs, phrases end at ``.,;:!?`` and line breaks, and A-Z count as
-    a-z. A null text is empty, and a null language ``und``.
+    a-z. A null text is empty, and a null language ``und``. The counts are written
+    to ``folder``, which must be on shared storage.
     """
     bound_batches(df.sparkSession)
+    spark, schema = df.sparkSession, "lang string, head string, tail string, n long"
     rows = df.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
-    # No prefix of two words has more endings than there are words, so none can hold a large share of all phrases.
-    return (rows.mapInArrow(_count, "lang string, head string, tail string, n long").repartition("lang", "head")
-            .groupBy("lang", "head", "tail").agg(F.sum("n").alias("n")))
+
+    def merged(runs: DataFrame) -> DataFrame:
+        # No prefix of two words has more endings than there are words, so none can hold a large share of all phrases.
+        return (runs.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+                .where((F.col("n") >= least) | (F.col("head") == "")))
+
+    merged(rows.mapInArrow(_count_words, schema)).write.parquet(f"{folder}/words")
+    words = spark.read.parquet(f"{folder}/words")
+    marks = spark.sparkContext.broadcast(_marks(words.where("head != ''")))
+    merged(rows.mapInArrow(_count_windows(lambda: marks.value), schema)).write.parquet(f"{folder}/phrases")
+    return words.unionByName(spark.read.parquet(f"{folder}/phrases"))
 
 
 def collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: int = 10, covered_percent: int = 50,
@@ -206,8 +272,7 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: i
     of the phrase. Without frequent phrases, the result is empty.
     """
     spark, folder = df.sparkSession, new_run_folder(df.sparkSession, "phrases")
-    count_phrases(df, text, lang).where((F.col("n") >= least) | (F.col("head") == "")).write.parquet(f"{folder}/frequent")
-    frequent = spark.read.parquet(f"{folder}/frequent")
+    frequent = frequent_phrases(df, folder, text, lang, least)
     short, space = frequent.where("tail is null"), F.instr("head", " ") > 0
     words = short.where(~space).select("lang", F.col("head").alias("word"), "n")
     # A phrase is at most as frequent as its parts, so all of them are among the frequent ones.

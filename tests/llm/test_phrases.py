@@ -54,7 +54,7 @@ def test_phrases_equal_a_plain_count(spark, documents, monkeypatch, windows, con
 def test_scores_are_exact_beyond_64_bits(spark, monkeypatch):
     big = 3_000_000_001
     rows = [("en", "", None, 9 * big), ("en", "x", None, big + 7), ("en", "y", None, big + 9), ("en", "x y", None, big)]
-    monkeypatch.setattr(phrase_mining, "count_phrases", lambda *_: spark.createDataFrame(rows, "lang string, head string, tail string, n long"))
+    monkeypatch.setattr(phrase_mining, "frequent_phrases", lambda *_: spark.createDataFrame(rows, "lang string, head string, tail string, n long"))
     row = phrase_mining.collocations(spark.range(0)).first()
     assert (row.phrase, row.n, row.score) == ("x y", 9 * big, 10**6 * big * big // ((big + 7) * (big + 9)))
 
