@@ -24,10 +24,10 @@ from reelsync.llm.batches import bound_batches, int_lists, texts_of
 
 MARKER = "▁"
 #: Chunks that the table holds at most, and the longest chunk that it keeps.
-TABLE_CHUNKS = 800_000
+TABLE_CHUNKS = 500_000
 TABLE_CHUNK_CHARS = 60
 #: Characters of texts whose new chunks go to the model in one call.
-TOGETHER_CHARS = 1_000_000
+TOGETHER_CHARS = 500_000
 
 _chunks = re.compile(" *[^ ]+| +$").findall
 
@@ -121,6 +121,7 @@ def decode_ids(ids: Column, spark: SparkSession, model_path: str) -> Column:
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = table_for(model.value).model
         for column in columns:
-            yield pa.array([processor.decode(row) if row else "" for row in column.to_pylist()], pa.string())
+            # One row's ids at a time as Python numbers: those of a whole batch would fill the worker.
+            yield pa.array([processor.decode(row.as_py()) if row.is_valid and len(row) else "" for row in column], pa.string())
 
     return decoded(ids)
