@@ -1,24 +1,25 @@
 """Phrases that occur together more often than their parts suggest.
 
-A phrase is at most as frequent as its rarest word. Words are counted first, and
-a bitmap of fixed size marks the hashes of frequent ones; to all others phrases
-end as at a full stop. Then each task counts the three-word windows of its texts in
-a trie of word ids. Under a first word lies one hash container of the windows'
-endings; a container that grows too large bursts into one for each second word.
-When the trie is full, its largest subtrees are spilled whole, as sorted runs of
-phrases, and Spark merges the runs of all tasks by their prefix, the first two
-words. A window also counts the pair that it begins with, so one entry for each
-place is enough.
+A phrase is at most as frequent as its parts. So words are counted first, then the
+pairs of frequent words, then the three-word windows whose two pairs are both
+frequent. Bitmaps of fixed size mark the hashes of what was frequent before.
+Each task counts its windows in a trie of word ids. Under a first word lies one hash
+container of the windows' endings; where phrases have three words, a container that
+grows too large bursts into one for each second word. When the trie is full, its
+largest subtrees are spilled whole, as sorted runs of phrases, and Spark merges the
+runs of all tasks by their prefix, the first two words.
 """
 
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import bound_batches
@@ -34,9 +35,13 @@ NUMBERED_BYTES = 64 * 1024 * 1024
 SPLIT_BYTES = 2 * 1024 * 1024
 RUN_ROWS = 100_000
 
-#: Bits that mark frequent words by their hash: 16 MB however many words there are. Where hashes meet, rare words
+#: Bits that mark frequent words, or pairs, by their hash: 16 MB however many there are. Where hashes meet, rare ones
 #: are counted too, and left out later.
 MARK_BITS = 27
+#: The hash of a pair is the first word's times this, plus the second word's.
+PAIR_FACTOR = 1_000_003
+#: Parts that the phrases of a language are ranked in before the best of all parts meet.
+RANK_PARTS = 64
 
 ID_BITS = 21
 _ID = (1 << ID_BITS) - 1
@@ -52,15 +57,17 @@ class _WordIds(dict):
     def __init__(self, lang: str, marks: bytes | None):
         super().__init__({b"\n": 0, b"": -1})
         self.seed, self.marks = zlib.crc32(f"{lang}\n".encode()), marks
-        self.words, self.size = [b""], 0
+        self.words, self.size, self.hashes = [b""], 0, array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
         self.size += len(word)
         if self.marks:
-            place = zlib.crc32(word, self.seed) & (1 << MARK_BITS) - 1
+            crc = zlib.crc32(word, self.seed)
+            place = crc & (1 << MARK_BITS) - 1
             if not self.marks[place >> 3] >> (place & 7) & 1:
                 self[word] = 0
                 return 0
+            self.hashes.append(crc)
         self[word] = number = len(self.words)
         self.words.append(word)
         return number
@@ -71,10 +78,10 @@ class _Burst(dict):
 
 
 class PhraseTrie:
-    """Counts of three-word windows. A window that a piece of text ends early holds 0 for the words it lacks."""
+    """Counts of windows of three words, or of two words and a 0."""
 
-    def __init__(self):
-        self.containers: dict[int, dict] = {}
+    def __init__(self, words: int):
+        self.words, self.containers = words, {}
         self.windows = 0
 
     def add(self, windows: np.ndarray, counts: np.ndarray) -> None:
@@ -95,7 +102,7 @@ class PhraseTrie:
             for ending, count in zip(endings[start:stop], counts[start:stop]):
                 found[ending] = found.get(ending, 0) + count
             self.windows += len(found)
-            if len(found) > CONTAINER_WINDOWS:
+            if self.words > 2 and len(found) > CONTAINER_WINDOWS:
                 burst = self.containers[first] = _Burst()
                 for ending, count in found.items():
                     burst.setdefault(ending >> ID_BITS, {})[ending & _ID] = count
@@ -117,34 +124,26 @@ class PhraseTrie:
         return np.concatenate([*windows, np.zeros(0, np.int64)]), np.concatenate([*counts, np.zeros(0, np.int64)])
 
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each run of equal keys once, with the sum of its counts."""
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
-
-
-def _rows(lang: str, heads: list[str], tails: list[str | None], counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(heads)), pa.array(heads, pa.string()), pa.array(tails, pa.string()),
-                                       pa.array(counts, pa.int64())], ["lang", "head", "tail", "n"])
+def _rows(lang: str, heads: pa.Array, tails: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.repeat(lang, len(heads)), heads, tails, pa.array(counts, pa.int64())],
+                                      ["lang", "head", "tail", "n"])
 
 
 def _run(lang: str, words: list[bytes], windows: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Spilled windows as sorted rows of phrases of two and three words."""
+    """Spilled windows as sorted rows of phrases."""
     order = sorted(range(len(words)), key=words.__getitem__)  # the empty word, 0, stays first
     ranks = np.empty(len(words), np.int64)
     ranks[order] = np.arange(len(words))
     ranked = ranks[windows >> 2 * ID_BITS] << 2 * ID_BITS | ranks[windows >> ID_BITS & _ID] << ID_BITS | ranks[windows & _ID]
     sort = np.argsort(ranked)
     windows, counts = ranked[sort], counts[sort]
-    named = [words[i].decode() for i in order]
-    triples = windows & _ID > 0
-    for keys, numbers, third in ((*_sums(windows >> ID_BITS, counts), False), (windows[triples], counts[triples], True)):
-        for at in range(0, len(keys), RUN_ROWS):
-            part = keys[at:at + RUN_ROWS]
-            pairs = part >> ID_BITS if third else part
-            heads = [f"{named[i]} {named[j]}" for i, j in zip((pairs >> ID_BITS).tolist(), (pairs & _ID).tolist())]
-            tails = [named[i] for i in (part & _ID).tolist()] if third else [None] * len(part)
-            yield _rows(lang, heads, tails, numbers[at:at + RUN_ROWS])
+    named = pa.array([words[i].decode() for i in order], pa.string())
+    for at in range(0, len(windows), RUN_ROWS):
+        part = windows[at:at + RUN_ROWS]
+        heads = pc.binary_join_element_wise(named.take(pa.array(part >> 2 * ID_BITS)),
+                                            named.take(pa.array(part >> ID_BITS & _ID)), " ")
+        thirds = part & _ID
+        yield _rows(lang, heads, named.take(pa.array(thirds, mask=thirds == 0)), counts[at:at + RUN_ROWS])
 
 
 def _blocks(texts: list[bytes]) -> Iterator[bytes]:
@@ -182,10 +181,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted() -> Iterator[pa.RecordBatch]:
         for lang, found in counts.items():
-            heads, found[0] = [word.decode() for word in ids[lang].words], found.sum()  # the empty word stands for all
+            heads, found[0] = ids[lang].words, found.sum()  # the empty word stands for all
             for at in range(0, len(found), RUN_ROWS):
-                part = heads[at:at + RUN_ROWS]
-                yield _rows(lang, part, [None] * len(part), found[at:at + RUN_ROWS])
+                part = pa.array([word.decode() for word in heads[at:at + RUN_ROWS]], pa.string())
+                yield _rows(lang, part, pa.nulls(len(part), pa.string()), found[at:at + RUN_ROWS])
 
     for lang, words in _numbered(batches, ids, None):
         found = np.bincount(words[words > 0], minlength=len(ids[lang].words))
@@ -199,19 +198,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from counted()
 
 
-def _count_windows(marks: Callable[[], bytes]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _windows(words: np.ndarray, hashes: array, pair_marks: np.ndarray | None) -> np.ndarray:
+    """The pairs of a block of word numbers; with ``pair_marks``, the three-word windows of marked pairs instead."""
+    first, second = words[:-1], words[1:]
+    pairs = (first > 0) & (second > 0)
+    if pair_marks is None:
+        return (first << 2 * ID_BITS | second << ID_BITS)[pairs]
+    crcs = np.array(hashes)[words]
+    places = crcs[:-1] * PAIR_FACTOR + crcs[1:] & (1 << MARK_BITS) - 1
+    pairs &= (pair_marks[places >> 3] >> (places & 7) & 1).astype(bool)
+    starts = np.flatnonzero(pairs[:-1] & pairs[1:])
+    return words[starts] << 2 * ID_BITS | words[starts + 1] << ID_BITS | words[starts + 2]
+
+
+def _count_windows(marks: Callable[[], bytes], pair_marks: Callable[[], bytes] | None = None,
+                   ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, tries = {}, {}
+        marked = np.frombuffer(pair_marks(), np.uint8) if pair_marks else None
 
         def spilled(keep: int) -> Iterator[pa.RecordBatch]:
             for lang, trie in tries.items():
                 yield from _run(lang, ids[lang].words, *trie.spill(keep // len(tries)))
 
         for lang, words in _numbered(batches, ids, marks()):
-            words = np.concatenate([words, [0, 0]])
-            first, second = words[:-2], words[1:-1]
-            windows = first << 2 * ID_BITS | second << ID_BITS | words[2:]
-            tries.setdefault(lang, PhraseTrie()).add(*np.unique(windows[(first > 0) & (second > 0)], return_counts=True))
+            windows = _windows(words, ids[lang].hashes, marked)
+            tries.setdefault(lang, PhraseTrie(3 if pair_marks else 2)).add(*np.unique(windows, return_counts=True))
             if _full(ids):
                 yield from spilled(0)
                 ids.clear()
@@ -223,10 +235,14 @@ def _count_windows(marks: Callable[[], bytes]) -> Callable[[Iterator[pa.RecordBa
     return count
 
 
-def _marks(words: DataFrame) -> bytes:
-    """A bit for the hash of every word, gathered in pieces of 4 kB."""
-    place = F.crc32(F.concat_ws("\n", "lang", "head")).bitwiseAND((1 << MARK_BITS) - 1)
-    pieces = words.select(F.shiftright(place, 15).alias("piece"), place.bitwiseAND(32767).alias("bit")) \
+def _hash(word: Column) -> Column:
+    return F.crc32(F.concat_ws("\n", "lang", word))
+
+
+def _marks(phrases: DataFrame, hashed: Column) -> bytes:
+    """A bit for the hash of every phrase, gathered in pieces of 4 kB."""
+    place = hashed.bitwiseAND((1 << MARK_BITS) - 1)
+    pieces = phrases.select(F.shiftright(place, 15).alias("piece"), place.bitwiseAND(32767).alias("bit")) \
         .groupBy("piece").agg(F.bitmap_construct_agg("bit").alias("bits"))
     marks = bytearray(1 << MARK_BITS - 3)
     for row in pieces.toLocalIterator():
@@ -247,16 +263,19 @@ def frequent_phrases(df: DataFrame, folder: str, text: str = "text", lang: str =
     spark, schema = df.sparkSession, "lang string, head string, tail string, n long"
     rows = df.select(F.coalesce(F.col(f"`{lang}`").cast("string"), F.lit("und")).alias("lang"), F.col(f"`{text}`").alias("text"))
 
-    def merged(runs: DataFrame) -> DataFrame:
+    def merged(name: str, count: Callable) -> DataFrame:
         # No prefix of two words has more endings than there are words, so none can hold a large share of all phrases.
-        return (runs.repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
-                .where((F.col("n") >= least) | (F.col("head") == "")))
+        (rows.mapInArrow(count, schema).repartition("lang", "head").groupBy("lang", "head", "tail").agg(F.sum("n").alias("n"))
+         .where((F.col("n") >= least) | (F.col("head") == "")).write.parquet(f"{folder}/{name}"))
+        return spark.read.parquet(f"{folder}/{name}")
 
-    merged(rows.mapInArrow(_count_words, schema)).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    marks = spark.sparkContext.broadcast(_marks(words.where("head != ''")))
-    merged(rows.mapInArrow(_count_windows(lambda: marks.value), schema)).write.parquet(f"{folder}/phrases")
-    return words.unionByName(spark.read.parquet(f"{folder}/phrases"))
+    words = merged("words", _count_words)
+    marks = spark.sparkContext.broadcast(_marks(words.where("head != ''"), _hash(F.col("head"))))
+    pairs = merged("pairs", _count_windows(lambda: marks.value))
+    first, second = F.substring_index("head", " ", 1), F.substring_index("head", " ", -1)
+    pair_marks = spark.sparkContext.broadcast(_marks(pairs, _hash(first) * PAIR_FACTOR + _hash(second)))
+    triples = merged("triples", _count_windows(lambda: marks.value, lambda: pair_marks.value))
+    return words.unionByName(pairs).unionByName(triples)
 
 
 def collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: int = 10, covered_percent: int = 50,
@@ -280,8 +299,8 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: i
                                F.substring_index("head", " ", 1).alias("first"), F.substring_index("head", " ", -1).alias("last"))
      .join(words.select("lang", F.col("word").alias("first"), F.col("n").alias("first_n")), ["lang", "first"])
      .join(words.select("lang", F.col("word").alias("last"), F.col("n").alias("last_n")), ["lang", "last"])
-     .select("lang", "phrase", "a", "first_n", "last_n").write.parquet(f"{folder}/pairs"))
-    pairs = spark.read.parquet(f"{folder}/pairs")
+     .select("lang", "phrase", "a", "first_n", "last_n").write.parquet(f"{folder}/pairs_of_words"))
+    pairs = spark.read.parquet(f"{folder}/pairs_of_words")
 
     def part(name: str) -> DataFrame:
         return pairs.select("lang", F.col("phrase").alias(name), F.struct("a", "first_n", "last_n").alias(f"{name}_n"))
@@ -301,8 +320,10 @@ def collocations(df: DataFrame, text: str = "text", lang: str = "lang", least: i
     exact = "decimal(19, 0)"  # products of counts may pass 64 bits
     score = F.expr(f"transform(cuts, (c, k) -> struct(1000000 * (cast(a as {exact}) * cast(a as {exact}))"
                    f" div (cast(c.l as {exact}) * cast(c.r as {exact})) as score, k, c.l, c.r))")
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (whole.unionByName(cut).withColumn("cut", F.array_min(score)).select("lang", "phrase", "a", "cut.*")
-            .withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    best = whole.unionByName(cut).withColumn("cut", F.array_min(score)).select("lang", "phrase", "a", "cut.*")
+    for groups in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))], ["lang"]):
+        order = Window.partitionBy(*groups).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
+    return (best
             .join(words.where("word = ''").select("lang", "n"), "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
