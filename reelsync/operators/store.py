@@ -113,10 +113,11 @@ class CollectionStore:
         return self.version(name) is not None
 
     def _publish(self, name: str, version: int, buckets: dict[int, list[str]],
-                 schema: T.StructType, count: int, delta: str | None = None) -> None:
-        """``count`` is the collection's number of buckets; ``delta`` the folder of the version's own rows."""
+                 schema: T.StructType, count: int, delta: str | None = None, tag: str | None = None) -> None:
+        """``count`` is the collection's number of buckets; ``delta`` the folder of the version's own rows; ``tag`` the
+        last named piece of work that the collection holds."""
         body = json.dumps({"version": version, "buckets": {str(k): v for k, v in buckets.items()},
-                           "count": count, "delta": delta, "schema": json.loads(schema.json())}, sort_keys=True)
+                           "count": count, "delta": delta, "tag": tag, "schema": json.loads(schema.json())}, sort_keys=True)
         self._fs.write_text(f"{self._manifest_dir(name)}/{version:06d}.json", body)
 
     def _written_buckets(self, folder: str) -> list[int]:
@@ -183,18 +184,21 @@ class CollectionStore:
         return version
 
     def upsert(self, name: str, delta: DataFrame, key: str = "id",
-               removed_keys: DataFrame | None = None) -> int:
+               removed_keys: DataFrame | None = None, tag: str | None = None) -> int:
         """Insert or replace whole rows of ``delta`` by ``key``; delete nothing else.
 
         Every old row whose key is in ``delta`` (or in ``removed_keys``, for
         tables with several rows per key) is replaced by the delta's rows.
         Only the buckets those keys fall in are rewritten: the delta is written
         first, then the old rows of those buckets whose key is not replaced,
-        then the manifest.
+        then the manifest. ``tag`` names the work, for example a micro-batch:
+        repeating the last one that was named writes nothing.
         """
         m = self.manifest(name)
         if m is None:
             raise FileNotFoundError(f"collection {name!r} does not exist; call ensure first")
+        if tag and m.get("tag") == tag:
+            return m["version"]
         schema = self._schema(m)
         version = m["version"] + 1
         count, rel = m["count"], self._attempt(name, version)
@@ -226,7 +230,7 @@ class CollectionStore:
                 held[b] = paths
             else:
                 held.pop(b, None)
-        self._publish(name, version, held, schema, count, f"{rel}/delta")
+        self._publish(name, version, held, schema, count, f"{rel}/delta", tag or m.get("tag"))
         return version
 
 
@@ -249,12 +253,17 @@ class TableVersions:
     def version(self, name: str) -> int | None:
         return max(self._committed(name), default=None)
 
-    def write(self, name: str, df: DataFrame, partitions: int | None = 1) -> int:
-        """Write ``df`` as the next version of ``name``; returns its number."""
+    def write(self, name: str, df: DataFrame, partitions: int | None = 1, tag: str | None = None) -> int:
+        """Write ``df`` as the next version of ``name``; returns its number.
+
+        ``tag`` names the work, in letters, digits and dots; if a version holds it already, nothing is written."""
+        for version, folder in self._committed(name).items() if tag else ():
+            if f"-{tag}-" in folder.rsplit("/", 1)[1]:
+                return version
         current = self.version(name)
         version = 1 if current is None else current + 1
         out = df.coalesce(partitions) if partitions else df
-        out.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version:06d}-{uuid.uuid4().hex[:12]}")
+        out.write.mode("errorifexists").parquet(f"{self.root}/{name}/v={version:06d}-{f'{tag}-' if tag else ''}{uuid.uuid4().hex[:12]}")
         return version
 
     def read(self, name: str, version: int | None = None) -> DataFrame:

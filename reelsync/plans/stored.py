@@ -1,7 +1,7 @@
 """Jobs over the documents already stored in the search collections
 (``indexed_doc``: ``doc_id, collection, body, indexed_at``) and over change
-events: strict-mapping conformance, reconciliation with the source, and
-late-arrival labels.
+events: strict-mapping conformance, reconciliation with the source, links
+between documents, and late-arrival labels.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from reelsync import schemas
 from reelsync.functions.cursors import complete_cursors
 from reelsync.functions.ids import canonical_uuid
-from reelsync.operators.validation import FILM_DOCUMENT_RULES, reasons
-from reelsync.plans.catalog import rebuild_movies_documents
+from reelsync.functions.stored_json import comparable_document, is_json, read_document
+from reelsync.operators.validation import FILM_DOCUMENT_RULES, PERSON_DOCUMENT_RULES, reasons
+from reelsync.plans.catalog import rebuild_movies_documents, rebuild_persons_documents
 from reelsync.plans.sync import _start, _target
 from reelsync.session import prepare
 from reelsync.sources.tables import load_cursors, read_table
@@ -56,14 +57,12 @@ def undeclared_fields(collection: Column, body: Column) -> Column:
 
 def strict_mapping_report(docs: DataFrame) -> DataFrame:
     """``doc_id, collection, status, undeclared`` for stored documents."""
-    # As the only element of an array, so that text behind a value makes the whole unreadable.
-    alone = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), "array<string>")
-    readable = F.coalesce(F.size(alone) == 1, F.lit(False))
+    readable = is_json()
     und = F.when(readable, undeclared_fields(F.col("collection"), F.col("body"))) \
         .otherwise(F.array().cast("array<string>"))
     return docs.select(
         "doc_id", "collection",
-        F.when(~readable | F.col("body").isNull(), "unreadable")
+        F.when(~readable, "unreadable")
         .when(F.size(und) > 0, "refused").otherwise("ok").alias("status"),
         und.alias("undeclared"))
 
@@ -86,95 +85,90 @@ def enforce_strict_mapping(spark: SparkSession, source_dir: str, target: str | N
 
 # --------------------------------------------------------------- reconcile
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def _string_matches(v: Column, path: str, expected: Column) -> Column:
-    kind = _json_type(v, path)
-    value = F.try_variant_get(v, path, "string")
-    return F.when(expected.isNull(), kind == "VOID").otherwise(
-        (kind == "STRING") & (value == expected))
-
-
-def _number_matches(v: Column, path: str, expected: Column) -> Column:
-    kind = _json_type(v, path)
-    numeric = kind.rlike("^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$")
-    value = F.try_variant_get(v, path, "double")
-    return F.when(expected.isNull(), kind == "VOID").otherwise(numeric & (value == expected))
-
-
-def _refs_match(v: Column, path: str, expected: Column) -> Column:
-    elems = F.try_variant_get(v, path, "array<variant>")
-    refs = F.transform(elems, lambda e: F.when(
-        (F.schema_of_variant(F.try_variant_get(e, "$.id", "variant")).isin("STRING", "VOID"))
-        & (F.schema_of_variant(F.try_variant_get(e, "$.name", "variant")).isin("STRING", "VOID")),
-        F.struct(F.try_variant_get(e, "$.id", "string").alias("id"),
-                 F.try_variant_get(e, "$.name", "string").alias("name"))))
-    ok = F.forall(refs, lambda r: r.isNotNull())
-    return F.coalesce(ok & (F.array_sort(F.array_distinct(refs)) == F.array_sort(F.array_distinct(expected))),
-                      F.lit(False))
-
-
-def _names_match(v: Column, path: str, expected: Column) -> Column:
-    elems = F.try_variant_get(v, path, "array<variant>")
-    names = F.transform(elems, lambda e: F.when(
-        F.schema_of_variant(e) == "STRING", F.variant_get(e, "$", "string")))
-    ok = F.forall(elems, lambda e: F.schema_of_variant(e).isin("STRING", "VOID"))
-    return F.coalesce(ok & (F.array_sort(names) == F.array_sort(expected)), F.lit(False))
-
-
-def document_is_current(body: Column) -> Column:
-    """Whether a stored movie body equals the expected document (columns ``e_*``)."""
-    v = F.try_parse_json(body)
-    keys = F.json_object_keys(body)
-    same_fields = (F.size(keys) == len(schemas.MOVIE_FIELDS)) & \
-        (F.size(F.array_except(keys, _lit_array(schemas.MOVIE_FIELDS))) == 0)
-    checks = [
-        same_fields,
-        _string_matches(v, "$.id", F.col("e_id")),
-        _string_matches(v, "$.title", F.col("e_title")),
-        _string_matches(v, "$.description", F.col("e_description")),
-        _number_matches(v, "$.imdb_rating", F.col("e_imdb_rating")),
-        _string_matches(v, "$.creation_date", F.date_format("e_creation_date", "yyyy-MM-dd")),
-        _refs_match(v, "$.actors", F.col("e_actors")),
-        _names_match(v, "$.actors_names", F.col("e_actors_names")),
-        _names_match(v, "$.director", F.col("e_director")),
-        _refs_match(v, "$.genre", F.col("e_genre")),
-        _refs_match(v, "$.writers", F.col("e_writers")),
-        _names_match(v, "$.writers_names", F.col("e_writers_names")),
-        _string_matches(v, "$.tag", F.col("e_tag")),
-        _number_matches(v, "$.price", F.col("e_price")),
-    ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & F.coalesce(c, F.lit(False))
-    return F.coalesce(out, F.lit(False))
+def classify(entities: DataFrame, expected: DataFrame, stored: DataFrame, collection: str) -> DataFrame:
+    """``id, status`` for every source entity and stored document of a collection.
 
-
-def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Classify every film and stored movie document: missing, orphan,
-    invalid_source, unreadable, current or stale."""
-    kv, _ = _start(spark, source_dir)
-    expected, _ = rebuild_movies_documents(kv)
-    expected = expected.select([F.col(c).alias(f"e_{c}") for c in expected.columns]) \
-        .withColumn("key", F.col("e_id"))
-    films = kv.films.where(F.col("fid").isNotNull()).select(
-        F.col("fid").alias("key"), (F.size(reasons(FILM_DOCUMENT_RULES)) > 0).alias("invalid"))
-    docs = (read_table(spark, source_dir, "indexed_doc").where(F.col("collection") == "movies")
-            .select(canonical_uuid("doc_id").alias("key"), F.col("doc_id"), "body"))
-    j = (films.join(docs, "key", "full_outer").join(expected, "key", "left"))
-    unreadable = F.col("body").isNull() | F.json_object_keys("body").isNull()
+    ``entities`` has ``key`` and ``invalid``, ``expected`` the documents built
+    from the source, ``stored`` has ``doc_id`` and ``body``. Ids match as UUIDs.
+    The first status that applies counts: missing (a valid entity without a
+    document), orphan (a document without an entity), invalid_source, unreadable
+    (not JSON), current, stale.
+    """
+    schema = schemas.DOCUMENT_SCHEMAS[collection]
+    built = expected.select(F.col("id").alias("key"), F.struct(*schema.names).alias("document")) \
+        .select("key", comparable_document("document", schema).alias("expected"))
+    docs = stored.select(canonical_uuid("doc_id").alias("key"), "doc_id", is_json().alias("readable"),
+                         read_document(schema).alias("found"))
     status = (F.when(F.col("doc_id").isNull(), F.when(~F.col("invalid"), "missing"))
               .when(F.col("invalid").isNull(), "orphan")
               .when(F.col("invalid"), "invalid_source")
-              .when(unreadable, "unreadable")
-              .when(document_is_current(F.col("body")), "current")
+              .when(~F.col("readable"), "unreadable")
+              .when(F.col("found") == F.col("expected"), "current")
               .otherwise("stale"))
-    return (j.select(F.coalesce("key", F.lower(F.trim("doc_id"))).alias("id"), status.alias("status"))
+    return (entities.join(docs, "key", "full_outer").join(built, "key", "left")
+            .select(F.coalesce("key", "doc_id").alias("id"), status.alias("status"))
             .where(F.col("status").isNotNull()))
 
 
+def _stored(spark: SparkSession, source_dir: str, collection: str) -> DataFrame:
+    return read_table(spark, source_dir, "indexed_doc").where(F.col("collection") == collection).select("doc_id", "body")
+
+
+def _entities(rows: DataFrame, key: str, rules) -> DataFrame:
+    return rows.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), (F.size(reasons(rules)) > 0).alias("invalid"))
+
+
+def reconcile_index_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify every film and stored movie document: missing, orphan,
+    invalid_source, unreadable, current or stale."""
+    kv, _ = _start(spark, source_dir)
+    return classify(_entities(kv.films, "fid", FILM_DOCUMENT_RULES), rebuild_movies_documents(kv)[0],
+                    _stored(spark, source_dir, "movies"), "movies")
+
+
+def reconcile_persons_with_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classify every person and stored person document, as ``reconcile_index_with_source`` does for films."""
+    kv, _ = _start(spark, source_dir)
+    return classify(_entities(kv.persons, "pid", PERSON_DOCUMENT_RULES), rebuild_persons_documents(kv)[0],
+                    _stored(spark, source_dir, "persons"), "persons")
+
+
+# ------------------------------------------------------------------- links
+
+#: Fields that refer to documents: collection, field, the ids in it, and the collection that they lead to.
+LINKS = (("movies", "genre", "$.id", "genres"), ("movies", "actors", "$.id", "persons"),
+         ("movies", "writers", "$.id", "persons"), ("persons", "film_ids", "$", "movies"))
+
+
+def document_links(docs: DataFrame) -> DataFrame:
+    """``collection, doc_id, field, target, raw`` for each id that a stored document refers to.
+
+    ``raw`` is the id as stored. What is not JSON, not an array or not a string
+    refers to nothing.
+    """
+    fields = ", ".join(f"""case when collection = '{collection}' then named_struct('field', '{field}', 'target', '{target}', 'ids',
+        transform(try_variant_get(document, '$.{field}', 'array<variant>'), e -> case
+            when schema_of_variant(try_variant_get(e, '{path}', 'variant')) = 'STRING' then try_variant_get(e, '{path}', 'string') end)) end"""
+                       for collection, field, path, target in LINKS)
+    return (docs.select("collection", "doc_id", F.when(is_json(), F.try_parse_json("body")).alias("document"))
+            .select("collection", "doc_id", F.explode(F.expr(f"array_compact(array({fields}))")).alias("link"))
+            .select("collection", "doc_id", "link.field", "link.target", F.explode(F.array_distinct("link.ids")).alias("raw"))
+            .where(F.col("raw").isNotNull()))
+
+
+def check_document_links(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References inside stored documents that lead to no stored document.
+
+    Returns ``collection, doc_id, field, ref_id``. A document that is there but
+    unreadable still counts as a target.
+    """
+    prepare(spark)
+    docs = read_table(spark, source_dir, "indexed_doc")
+    present = docs.select(F.col("collection").alias("target"), canonical_uuid("doc_id").alias("key"))
+    return (document_links(docs).withColumn("key", canonical_uuid("raw")).join(present, ["target", "key"], "left_anti")
+            .select("collection", "doc_id", "field", F.coalesce("key", "raw").alias("ref_id")).distinct())
+
+
 # ---------------------------------------------------------- late arrivals
 
 def late_change_handling(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -51,19 +51,25 @@ class SyncTarget:
                 for name, schema in schemas.DOCUMENT_SCHEMAS.items()}
 
     def saved_cursors(self, fallback: DataFrame | None = None) -> DataFrame | None:
-        if self.tables.version("cursors") is not None:
-            return self.tables.read("cursors")
-        return fallback
+        """The cursors saved here, and those of ``fallback`` for feeds that have none here."""
+        if self.tables.version("cursors") is None:
+            return fallback
+        saved = self.tables.read("cursors")
+        return saved if fallback is None else saved.unionByName(fallback.select("feed", "cursor").join(saved, "feed", "left_anti"))
 
-    def write_rejects(self, rejects: DataFrame) -> int:
+    def write_rejects(self, rejects: DataFrame, tag: str | None = None) -> int:
         return self.tables.write("rejects", rejects.select(
-            [F.col(f.name) for f in schemas.REJECT.fields]), partitions=None)
+            [F.col(f.name) for f in schemas.REJECT.fields]), partitions=None, tag=tag)
 
     def rejects(self) -> DataFrame:
         return self.tables.read_all("rejects", schemas.REJECT)
 
     def write_cursors(self, cursors: DataFrame) -> int:
-        return self.tables.write("cursors", cursors.select("feed", "cursor"))
+        """Save the cursors of some feeds; those of all others stay."""
+        cursors = cursors.select("feed", "cursor")
+        if self.tables.version("cursors") is not None:
+            cursors = cursors.unionByName(self.tables.read("cursors").join(cursors, "feed", "left_anti"))
+        return self.tables.write("cursors", cursors)
 
 
 def _target(spark: SparkSession, target: str | None, name: str) -> SyncTarget:

@@ -91,6 +91,13 @@ INDEXED_DOC = T.StructType([
     _f("indexed_at", T.TimestampType()),
 ])
 
+REJECT_LOG = T.StructType([
+    _f("cycle_at", T.TimestampType()),
+    _f("collection", T.StringType()),
+    _f("id", T.StringType()),
+    _f("reasons", T.ArrayType(T.StringType())),
+])
+
 SOURCE_TABLES = {
     "film_work": FILM_WORK,
     "person": PERSON,
@@ -103,6 +110,7 @@ OTHER_TABLES = {
     "feed_cursor": FEED_CURSOR,
     "change_event": CHANGE_EVENT,
     "indexed_doc": INDEXED_DOC,
+    "reject_log": REJECT_LOG,
 }
 
 # ------------------------------------------------------------- documents
