@@ -76,6 +76,11 @@ class _Fs:
             stream.close()
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file on any file system that Spark knows."""
+    return _Fs(spark).read_text(path)
+
+
 def bucket_of(key, buckets: int):
     key = F.col(key) if isinstance(key, str) else key
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
