@@ -1,8 +1,9 @@
 """Versioned document collections on plain parquet.
 
-A collection is a folder of versions. Rows are spread over ``buckets``
-buckets by ``pmod(xxhash64(id), buckets)``; the count is saved with the
-collection and never changes between versions. A version holds only the
+A collection is a folder of versions. Rows are spread over buckets by
+``pmod(xxhash64(id), count)``. The count follows from the size of the rows that
+first fill a collection, or replace it; it is saved with the collection, and
+upserts keep it. A version holds only the
 buckets it rewrote, and a small JSON manifest maps every bucket to the folders
 that hold its current rows. Every write attempt has a folder of its own, so
 what a crashed one left behind is neither read nor in the way. A version becomes visible only when its
@@ -29,7 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Buckets of a collection at least, and at most (its manifest names each). In between, buckets are to hold
+# BUCKET_BYTES on disk, so that a small delta leaves most of a large collection as it is.
 DEFAULT_BUCKETS = 16
+MOST_BUCKETS = 16_384
+BUCKET_BYTES = 32 * 1024 * 1024
 
 
 class _Fs:
@@ -56,6 +61,11 @@ class _Fs:
             return []
         return [s.getPath().getName() for s in fs.listStatus(path)]
 
+    def size(self, p: str) -> int:
+        """Bytes of all files in a folder."""
+        path = self._path(p)
+        return self._fs(path).getContentSummary(path).getLength()
+
     def write_text(self, p: str, text: str) -> None:
         """Write a small file atomically: write a sibling, then rename."""
         final = self._path(p)
@@ -179,13 +189,30 @@ class CollectionStore:
          .write.mode("errorifexists").partitionBy("bucket").parquet(folder))
         return self._written_buckets(folder)
 
+    def _fill(self, rows: DataFrame, key: str, folder: str, count: int) -> tuple[str, int, list[int]]:
+        """Write the rows of a collection that holds none yet: their folder, the count of buckets, and those with rows.
+
+        What turns out too large for ``count`` buckets is spread over more, which happens once in its life."""
+        written = self._write_buckets(rows, key, self._dir_of(folder), count)
+        needed = min(-(-self._fs.size(self._dir_of(folder)) // BUCKET_BYTES), MOST_BUCKETS) if written else 0
+        if needed <= count:
+            return folder, count, written
+        first = self.spark.read.schema(rows.schema).parquet(*[self._dir_of(f"{folder}/bucket={b}") for b in written])
+        return f"{folder}-spread", needed, self._write_buckets(first, key, self._dir_of(f"{folder}-spread"), needed)
+
+    def read_for(self, name: str, keys: DataFrame, key: str = "id") -> DataFrame:
+        """Current rows of the buckets that ``keys`` (column ``key``) fall in; other buckets are not read."""
+        m = self.manifest(name)
+        # At most ``count`` small integers reach the driver.
+        wanted = {str(row.b) for row in keys.select(bucket_of(key, m["count"]).alias("b")).distinct().collect()}
+        return self._read_paths([p for b, paths in m["buckets"].items() if b in wanted for p in paths], self._schema(m))
+
     def replace(self, name: str, rows: DataFrame, key: str = "id") -> int:
         """Publish ``rows`` as the whole new content of a collection."""
         current = self.version(name)
         version = 1 if current is None else current + 1
-        rel = f"{self._attempt(name, version)}/delta"
-        written = self._write_buckets(rows, key, self._dir_of(rel), self.buckets)
-        self._publish(name, version, {b: [f"{rel}/bucket={b}"] for b in written}, rows.schema, self.buckets, rel)
+        rel, count, written = self._fill(rows, key, f"{self._attempt(name, version)}/delta", self.buckets)
+        self._publish(name, version, {b: [f"{rel}/bucket={b}"] for b in written}, rows.schema, count, rel)
         return version
 
     def upsert(self, name: str, delta: DataFrame, key: str = "id",
@@ -208,6 +235,10 @@ class CollectionStore:
         version = m["version"] + 1
         count, rel = m["count"], self._attempt(name, version)
         delta = delta.select([F.col(f.name) for f in schema.fields])
+        if not m["buckets"]:
+            folder, count, written = self._fill(delta, key, f"{rel}/delta", count)
+            self._publish(name, version, {b: [f"{folder}/bucket={b}"] for b in written}, schema, count, folder, tag or m.get("tag"))
+            return version
         touched = self._write_buckets(delta, key, self._dir_of(f"{rel}/delta"), count)
         written = list(touched)
         replaced = None

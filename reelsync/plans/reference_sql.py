@@ -246,3 +246,38 @@ SELECT feeds.feed,
                 '%Y-%m-%d %H:%M:%S.%f') AS text
 FROM feeds LEFT JOIN feed_cursor c USING (feed)
 """
+
+ORDERS_WITH_REFERENCES = """
+SELECT o_orderkey AS id, o_orderstatus AS status, o_totalprice AS total,
+       coalesce((SELECT list(p ORDER BY p.id, p.name) FROM (
+           SELECT DISTINCT {'id': p_partkey, 'name': p_name} AS p
+           FROM lineitem JOIN part ON p_partkey = l_partkey WHERE l_orderkey = o_orderkey)), []) AS parts,
+       coalesce((SELECT list(s ORDER BY s.id, s.name) FROM (
+           SELECT DISTINCT {'id': s_suppkey, 'name': s_name} AS s
+           FROM lineitem JOIN supplier ON s_suppkey = l_suppkey WHERE l_orderkey = o_orderkey)), []) AS suppliers
+FROM orders WHERE o_orderdate > TIMESTAMP '1995-01-01 00:00:00' AND o_totalprice IS NOT NULL
+"""
+
+REJECTS_BY_CYCLE = f"""
+SELECT cycle_at, collection, reason, count(DISTINCT coalesce({_uuid('id')}, id)) AS rejects
+FROM (SELECT cycle_at, collection, id, unnest(reasons) AS reason FROM reject_log)
+WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
+def _references(collection: str, field: str, path: str, target: str) -> str:
+    return f"""
+SELECT collection, doc_id, '{field}' AS field, '{target}' AS target, json_extract_string(e, '{path}') AS ref
+FROM (SELECT collection, doc_id, unnest(CASE WHEN json_type(body, '$.{field}') = 'ARRAY'
+                                        THEN CAST(json_extract(body, '$.{field}') AS JSON[]) ELSE [] END) AS e
+      FROM (SELECT * FROM indexed_doc WHERE collection = '{collection}' AND json_valid(body)))
+WHERE json_type(e, '{path}') = 'VARCHAR'"""
+
+
+BROKEN_DOCUMENT_LINKS = f"""
+WITH refs AS ({_references('movies', 'genre', '$.id', 'genres')} UNION ALL {_references('movies', 'actors', '$.id', 'persons')}
+              UNION ALL {_references('movies', 'writers', '$.id', 'persons')}
+              UNION ALL {_references('persons', 'film_ids', '$', 'movies')})
+SELECT DISTINCT collection, doc_id, field, coalesce({_uuid('ref')}, ref) AS ref_id FROM refs
+WHERE NOT EXISTS (SELECT 1 FROM indexed_doc d WHERE d.collection = refs.target AND {_uuid('d.doc_id')} = {_uuid('refs.ref')})
+"""

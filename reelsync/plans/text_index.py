@@ -86,6 +86,11 @@ def _text_values_of(docs: dict) -> DataFrame:
     return out
 
 
+def all_text_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``id, field, element, value, collection`` for every text value of the three rebuilt collections."""
+    return _text_values_of(_all_documents(spark, source_dir))
+
+
 def build_term_index(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Inverted term index of all analyzed text fields, written by collection and field."""
     terms = text.term_rows(_text_values_of(_all_documents(spark, source_dir)))

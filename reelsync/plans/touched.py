@@ -80,8 +80,11 @@ def publish(target: SyncTarget, found: DataFrame, delete: bool = False, tag: str
         target.store.upsert(name, docs, removed_keys=mine.where("outcome = 'gone'").select("id") if delete else None, tag=tag)
 
     names = [name for name in schemas.COLLECTIONS if name in touched]
-    with ThreadPoolExecutor(max_workers=1 if before_write else len(schemas.COLLECTIONS)) as pool:
-        list(pool.map(write, names))
     if before_write:
+        for name in names:
+            write(name)
         before_write("rejects")
+    else:
+        with ThreadPoolExecutor(max_workers=len(schemas.COLLECTIONS)) as pool:
+            list(pool.map(write, names))
     target.write_rejects(found.where("outcome = 'rejected'"), tag)

@@ -32,13 +32,13 @@ def test_a_stop_between_two_writes_repeats_nothing(spark, tmp_path):
 
     def stop(name):
         seen.append(name)
-        if name == "persons":
+        if name == "genres":
             raise RuntimeError("stopped on purpose")
 
     with pytest.raises(StreamingQueryException):
         stream_sync_catalog(spark, src, events, target, before_write=stop)
     before = {name: place.store.version(name) for name in schemas.COLLECTIONS}
-    assert seen == ["movies", "genres", "persons"] and before == {"movies": 2, "genres": 1, "persons": 0}
+    assert seen == ["movies", "genres"] and before == {"movies": 2, "genres": 0, "persons": 0}
     made = {(r.collection, r.id): (r.outcome, r.document) for r in stream_sync_catalog(spark, src, events, target).collect()}
     assert {key: outcome for key, (outcome, _) in made.items()} == {
         ("movies", uid("f", 1)): "written", ("movies", uid("f", 2)): "written", ("movies", uid("f", 7)): "rejected",

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from reelsync.plans import catalog, export, reference_sql, stored, sync
+from reelsync.plans import catalog, declared, export, reference_sql, rejects, stored, sync
 
 CASES = [
     (catalog.filter_changed_since, reference_sql.FILMS_CHANGED_SINCE_CURSOR),
@@ -30,6 +30,9 @@ CASES = [
     (stored.late_change_handling, reference_sql.LATE_EVENT_LABELS),
     (catalog.validate_film_records, reference_sql.FILM_RECORD_CHECKS),
     (catalog.format_cursor_report, reference_sql.CURSOR_TEXT),
+    (declared.sync_orders, reference_sql.ORDERS_WITH_REFERENCES),
+    (rejects.rejects_summary, reference_sql.REJECTS_BY_CYCLE),
+    (stored.check_document_links, reference_sql.BROKEN_DOCUMENT_LINKS),
 ]
 
 
