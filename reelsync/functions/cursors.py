@@ -24,12 +24,6 @@ def format_cursor(c) -> Column:
     return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), CURSOR_TEXT_FORMAT)
 
 
-def parse_cursor(c) -> Column:
-    """Parse cursor text (or a date-only default) back into a timestamp."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c)
-
-
 def cursor_literal(text: str) -> Column:
     """A timestamp literal for cursor text (read in the session zone, UTC)."""
     return F.lit(text).cast("timestamp")

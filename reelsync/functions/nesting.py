@@ -37,17 +37,7 @@ def or_empty_refs(c) -> Column:
     return F.coalesce(c, F.array().cast(schemas.REF_ARRAY))
 
 
-def or_empty_strings(c) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c, F.array().cast(schemas.STRING_ARRAY))
-
-
 def names_of(refs) -> Column:
     """Names of a ref array in order; two refs with one name give it twice."""
     refs = F.col(refs) if isinstance(refs, str) else refs
     return F.transform(refs, lambda r: r["name"])
-
-
-def sorted_distinct(values: Column) -> Column:
-    """Aggregate: ascending distinct non-null values (``collect_set`` drops nulls)."""
-    return F.sort_array(F.collect_set(values))

@@ -16,33 +16,26 @@ from __future__ import annotations
 # ------------------------------------------------------------------ Porter
 
 
+def _consonants(w: str) -> list[bool]:
+    """Which letters are consonants; a y is one at the start of a word and behind a vowel."""
+    found: list[bool] = []
+    for ch in w:
+        found.append(ch not in "aeiou" and (ch != "y" or not found or not found[-1]))
+    return found
+
+
 def _is_cons(w: str, i: int) -> bool:
-    ch = w[i]
-    if ch in "aeiou":
-        return False
-    if ch == "y":
-        return i == 0 or not _is_cons(w, i - 1)
-    return True
+    return _consonants(w)[i]
 
 
 def _measure(stem: str) -> int:
-    """m in [C](VC)^m[V]."""
-    m, i, n = 0, 0, len(stem)
-    while i < n and _is_cons(stem, i):
-        i += 1
-    while i < n:
-        while i < n and not _is_cons(stem, i):
-            i += 1
-        if i >= n:
-            break
-        while i < n and _is_cons(stem, i):
-            i += 1
-        m += 1
-    return m
+    """m in [C](VC)^m[V]: how often a consonant follows a vowel."""
+    found = _consonants(stem)
+    return sum(later and not earlier for earlier, later in zip(found, found[1:]))
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_cons(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _double_cons(w: str) -> bool:

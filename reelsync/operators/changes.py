@@ -107,8 +107,3 @@ def persons_changed_or_linked(persons_with_links: DataFrame, cursor_text: str) -
     return (persons_with_links
             .where(person_change_time() > c)
             .withColumn("by_credit_only", F.coalesce(~(F.col("modified") > c), F.lit(True))))
-
-
-def advance(old_cursor_text: str, change_times: DataFrame, column: str) -> Column:
-    """Aggregate expression: the new cursor from the old one and change times."""
-    return F.greatest(cursor_literal(old_cursor_text), F.max(F.col(column)))

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.ids import canonical_uuid
-from reelsync.functions.nesting import (collect_refs, names_of, or_empty_refs, ref,
-                                        sorted_distinct)
+from reelsync.functions.nesting import collect_refs, names_of, or_empty_refs, ref
 from reelsync.operators.validation import output_id
 from reelsync.session import broadcast_if_small
 
@@ -113,7 +112,7 @@ def build_movies(films: DataFrame, credits: DataFrame, persons: DataFrame,
                  links: DataFrame, genres: DataFrame, *,
                  cast_persons: DataFrame | None = None,
                  link_genres: DataFrame | None = None,
-                 restrict: bool = True) -> DataFrame:
+                 restrict: bool | DataFrame = True) -> DataFrame:
     """Movie documents for ``films`` (keyed views with ``fid``).
 
     ``cast_persons`` replaces ``persons`` for the cast arrays and
@@ -121,12 +120,14 @@ def build_movies(films: DataFrame, credits: DataFrame, persons: DataFrame,
     changed entities only gives the partial documents of the changed-only
     feeds. Films must already be valid and unique by ``fid``. ``restrict``
     semi-joins the bridges to the films first, which pays off when the films
-    are a subset (a feed); a full rebuild passes ``False``.
+    are a subset (a feed); a full rebuild passes ``False``. Where the films' keys
+    (``fid``) are at hand already, they can be passed instead.
     """
     films = films.where(F.col("fid").isNotNull())
-    if restrict:
-        credits = restrict_to_keys(credits, films)
-        links = restrict_to_keys(links, films)
+    if restrict is not False:
+        wanted = films if restrict is True else restrict
+        credits = restrict_to_keys(credits, wanted)
+        links = restrict_to_keys(links, wanted)
     children = cast_refs(credits, cast_persons if cast_persons is not None else persons) \
         .unionByName(genre_refs(links, link_genres if link_genres is not None else genres))
     return assemble_movies(films, children)

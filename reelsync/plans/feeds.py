@@ -31,6 +31,9 @@ GENRE_COLUMNS = [f.name for f in schemas.GENRE.fields]
 
 MODES = ("complete", "changed_only")
 
+#: Keys that are sent to all tasks at most, about 50 MB. They are counted first.
+MOST_BROADCAST_KEYS = 500_000
+
 
 @dataclass(frozen=True)
 class Keyed:
@@ -72,6 +75,43 @@ def build_movies_for(kv: Keyed, films: DataFrame, *, cast_persons=None,
     return docs, rejects
 
 
+def documents_of(kv: Keyed, collection: str, keys: DataFrame, *, cast_persons=None,
+                 link_genres=None) -> tuple[DataFrame, DataFrame]:
+    """(documents, rejects) of the entities with the given distinct ``key`` values.
+
+    ``keys`` is saved, so that counting it is cheap. Where the keys are few they
+    go to all tasks, and no link moves unless it belongs to one of them.
+    """
+    few = keys.count() <= MOST_BROADCAST_KEYS
+
+    def wanted(name: str) -> DataFrame:
+        renamed = keys.select(F.col("key").alias(name))
+        return F.broadcast(renamed) if few else renamed
+
+    if collection == "movies":
+        films, rejects = split_valid(kv.films.join(wanted("fid"), "fid", "left_semi"), FILM_DOCUMENT_RULES, "movies", FILM_COLUMNS)
+        return documents.build_movies(documents.film_payload(films), kv.credits, kv.persons, kv.links, kv.genres,
+                                      cast_persons=cast_persons, link_genres=link_genres, restrict=wanted("fid")), rejects
+    if collection == "persons":
+        persons, rejects = split_valid(kv.persons.join(wanted("pid"), "pid", "left_semi"), PERSON_DOCUMENT_RULES, "persons",
+                                       PERSON_COLUMNS)
+        # Many keys are joined to the sums, since joining them to the credits would gather those of each person.
+        credits = kv.credits.join(wanted("pid"), "pid", "left_semi") if few else kv.credits
+        return documents.build_persons(persons, documents.person_credit_summary(credits)), rejects
+    keyed = kv.genres.withColumn("key", F.coalesce("gid", F.lower("id")))
+    genres, rejects = split_valid(keyed.join(wanted("key"), "key", "left_semi"), GENRE_DOCUMENT_RULES, "genres", GENRE_COLUMNS)
+    return documents.build_genres(genres), rejects
+
+
+def saved_documents(kv: Keyed, feed: str, keys: DataFrame, cursor_text: str, mode: str = "complete") -> tuple[DataFrame, DataFrame]:
+    """(documents, rejects) of a feed for the keys that it selected before."""
+    changed_only = mode == "changed_only"
+    return documents_of(
+        kv, {"genre": "genres", "person": "persons"}.get(feed, "movies"), keys,
+        cast_persons=changes.changed_since(kv.persons, cursor_text) if changed_only and feed == "filmwork_p" else None,
+        link_genres=changes.changed_since(kv.genres, cursor_text) if changed_only and feed == "filmwork_g" else None)
+
+
 def movies_by_film(kv: Keyed, cursor_text: str) -> FeedOutput:
     """Feed ``filmwork_fw``: films changed since the cursor, built from all links."""
     selected = changes.changed_since(kv.films, cursor_text).where(F.col("fid").isNotNull())
@@ -146,22 +186,6 @@ def run_feed(kv: Keyed, feed: str, cursor_text: str, mode: str = "complete") ->
     raise ValueError(f"unknown feed {feed!r}")
 
 
-def merge_film_feeds(kv: Keyed, cursors: dict[str, str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Complete mode: union the keys the three film feeds select, build each film once.
-
-    Returns (documents, rejects, selected keys). A film picked by several feeds
-    is built and written once per cycle.
-    """
-    fw = changes.changed_since(kv.films, cursors["filmwork_fw"]).select("fid")
-    g = changes.films_of_changed_genres(kv.films, kv.links, kv.genres, cursors["filmwork_g"])
-    p = changes.films_of_changed_persons(kv.films, kv.credits, kv.persons, cursors["filmwork_p"])
-    picked = fw.unionByName(g.select("fid")).unionByName(p.select("fid")) \
-        .where(F.col("fid").isNotNull()).distinct()
-    films = kv.films.join(picked, "fid", "left_semi")
-    docs, rejects = build_movies_for(kv, films)
-    return docs, rejects, picked
-
-
 def merge_film_feeds_changed_only(kv: Keyed, cursors: dict[str, str]) -> DataFrame:
     """Per-feed documents applied in the order film, genre, person; the last feed wins."""
     outs = [movies_by_film(kv, cursors["filmwork_fw"]),

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from reelsync import schemas
 from reelsync.functions.cursors import cursor_literal, cursor_texts
 from reelsync.operators.store import CollectionStore, TableVersions
-from reelsync.plans.feeds import (FeedOutput, Keyed, merge_film_feeds,
-                                  merge_film_feeds_changed_only, movies_by_film,
-                                  movies_by_genre, movies_by_person, run_feed)
+from reelsync.plans.feeds import (FeedOutput, Keyed, documents_of, merge_film_feeds_changed_only, run_feed,
+                                  saved_documents)
 from reelsync.session import new_run_folder, prepare, shared_root
 from reelsync.sources.tables import load_catalog, load_cursors
 
@@ -104,17 +103,19 @@ def new_cursor_rows(spark: SparkSession, old: dict[str, str],
             .select("feed", F.greatest("old", "latest").alias("cursor"), "old"))
 
 
-def publish_feed(target: SyncTarget, out: FeedOutput, old: dict[str, str]) -> DataFrame:
+def publish_feed(target: SyncTarget, kv: Keyed, out: FeedOutput, old: dict[str, str], mode: str = "complete") -> DataFrame:
     """Write one feed's documents, then rejects, then its cursor; return the delta.
 
-    The selection is saved first, and the cursor comes from it: a row that
-    changes while the documents are built is picked up by the next run.
+    The selection is saved first. Documents, rejects and the cursor all come from
+    it: the source is filtered once, and a row that changes while the documents
+    are built is picked up by the next run.
     """
     target.ensure_collections()
-    out = replace(out, selection=out.selection.select("key", "change_time").checkpoint())
-    version = target.store.upsert(out.collection, out.documents)
-    target.write_rejects(out.rejects)
-    cursors = new_cursor_rows(target.spark, old, {out.feed: out.selection})
+    selection = out.selection.select("key", "change_time").checkpoint()
+    docs, rejects = saved_documents(kv, out.feed, selection, old[out.feed], mode)
+    version = target.store.upsert(out.collection, docs)
+    target.write_rejects(rejects)
+    cursors = new_cursor_rows(target.spark, old, {out.feed: selection})
     target.write_cursors(cursors.select("feed", "cursor"))
     return target.store.read_written(out.collection, version)
 
@@ -123,7 +124,7 @@ def _feed_job(spark, source_dir, feed, mode="complete", target=None) -> DataFram
     kv, saved = _start(spark, source_dir)
     t = _target(spark, target, feed)
     old = cursor_texts(t.saved_cursors(saved))
-    return publish_feed(t, run_feed(kv, feed, old[feed], mode), old)
+    return publish_feed(t, kv, run_feed(kv, feed, old[feed], mode), old, mode)
 
 
 def sync_movies_by_film(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -178,23 +179,27 @@ def feed_selections(kv: Keyed, old: dict[str, str]) -> dict[str, FeedOutput]:
     return {feed: run_feed(kv, feed, old[feed]) for feed in schemas.FEEDS}
 
 
-def saved_selection(spark: SparkSession, outs: dict[str, FeedOutput], old: dict[str, str]) -> DataFrame:
-    """``feed, old_cursor, new_cursor, selected`` for what the feeds select now, saved before anything is built.
-
-    Keys are counted in two steps, which needs no set of all keys."""
+def saved_selection(spark: SparkSession, outs: dict[str, FeedOutput], old: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """What the feeds select now, saved before anything is built: ``feed, key, latest`` for each key, and
+    ``feed, old_cursor, new_cursor, selected`` for each feed."""
     parts = [out.selection.select(F.lit(feed).alias("feed"), "key", "change_time") for feed, out in outs.items()]
     picked = parts[0]
     for part in parts[1:]:
         picked = picked.unionByName(part)
-    keys = picked.groupBy("feed", "key").agg(F.max("change_time").alias("latest"))
+    keys = picked.groupBy("feed", "key").agg(F.max("change_time").alias("latest")).checkpoint()
     seen = keys.groupBy("feed").agg(F.max("latest").alias("latest"), F.count("key").alias("selected"))
     olds = spark.createDataFrame(list(old.items()), "feed string, old_text string").select(
         "feed", F.col("old_text").cast("timestamp").alias("old"))
-    return (olds.join(seen, "feed", "left").select(
+    return keys, (olds.join(seen, "feed", "left").select(
         "feed", F.col("old").alias("old_cursor"), F.greatest("old", "latest").alias("new_cursor"),
         F.coalesce("selected", F.lit(0)).cast("bigint").alias("selected")).checkpoint())
 
 
+def film_keys(keys: DataFrame) -> DataFrame:
+    """The films that any feed of a saved selection picked, each once."""
+    return keys.where(F.col("feed").isin(*FILM_FEEDS)).select("key").distinct()
+
+
 def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str, str],
               mode: str = "complete") -> CycleResult:
     """One pass of all five feeds into all three collections.
@@ -205,22 +210,23 @@ def run_cycle(spark: SparkSession, kv: Keyed, target: SyncTarget, old: dict[str,
     """
     target.ensure_collections()
     outs = feed_selections(kv, old)
-    table = saved_selection(spark, outs, old)
+    keys, table = saved_selection(spark, outs, old)
     if not table.where("selected > 0").take(1):
         return CycleResult(table, {name: target.store.version(name) for name in schemas.COLLECTIONS})
+    persons, person_rejects = documents_of(kv, "persons", keys.where("feed = 'person'"))
+    genres, genre_rejects = documents_of(kv, "genres", keys.where("feed = 'genre'"))
     if mode == "complete":
-        movies, movie_rejects, _ = merge_film_feeds(kv, old)
+        movies, movie_rejects = documents_of(kv, "movies", film_keys(keys))
     else:
         movies = merge_film_feeds_changed_only(kv, old)
         movie_rejects = None
     # The three collections are independent: their upserts run as concurrent
     # Spark jobs, and the cycle moves on only when all of them are published.
-    deltas = {"movies": movies, "genres": outs["genre"].documents,
-              "persons": outs["person"].documents}
+    deltas = {"movies": movies, "genres": genres, "persons": persons}
     with ThreadPoolExecutor(max_workers=len(deltas)) as pool:
         futures = {name: pool.submit(target.store.upsert, name, d) for name, d in deltas.items()}
         versions = {name: f.result() for name, f in futures.items()}
-    rejects = outs["genre"].rejects.unionByName(outs["person"].rejects)
+    rejects = genre_rejects.unionByName(person_rejects)
     if movie_rejects is not None:
         rejects = movie_rejects.unionByName(rejects)
     else:
@@ -311,8 +317,8 @@ def merge_film_feeds_job(spark: SparkSession, source_dir: str, target: str | Non
     t = _target(spark, target, "merge")
     old = cursor_texts(t.saved_cursors(saved))
     t.ensure_collections()
-    picked = saved_selection(spark, {f: run_feed(kv, f, old[f]) for f in FILM_FEEDS}, old)
-    docs, rejects, _ = merge_film_feeds(kv, old)
+    keys, picked = saved_selection(spark, {f: run_feed(kv, f, old[f]) for f in FILM_FEEDS}, old)
+    docs, rejects = documents_of(kv, "movies", film_keys(keys))
     version = t.store.upsert("movies", docs)
     t.write_rejects(rejects)
     t.write_cursors(picked.select("feed", F.col("new_cursor").alias("cursor")))
@@ -327,7 +333,7 @@ def merge_film_feeds_changed_only_job(spark: SparkSession, source_dir: str,
     old = cursor_texts(t.saved_cursors(saved))
     t.ensure_collections()
     outs = {f: run_feed(kv, f, old[f], "changed_only") for f in FILM_FEEDS}
-    picked = saved_selection(spark, outs, old)
+    _, picked = saved_selection(spark, outs, old)
     version = t.store.upsert("movies", merge_film_feeds_changed_only(kv, old))
     rejects = outs["filmwork_fw"].rejects.unionByName(outs["filmwork_g"].rejects).unionByName(outs["filmwork_p"].rejects)
     t.write_rejects(rejects.dropDuplicates(["collection", "id"]))

@@ -15,43 +15,24 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.documents_json import JSON_OPTIONS
-from reelsync.operators import documents
-from reelsync.operators.validation import GENRE_DOCUMENT_RULES, PERSON_DOCUMENT_RULES, split_valid
-from reelsync.plans.feeds import GENRE_COLUMNS, PERSON_COLUMNS, Keyed, build_movies_for
+from reelsync.functions.ids import is_uuid
+from reelsync.plans.feeds import Keyed, documents_of
 from reelsync.plans.sync import SyncTarget
 
-#: Keys that are sent to all tasks at most, about 50 MB. They are counted first.
-MOST_BROADCAST_KEYS = 500_000
-
-
 def outcomes(kv: Keyed, keys: DataFrame) -> DataFrame:
     """``collection, id, outcome, reasons, record, document`` for distinct keys (``collection, id``).
 
-    ``keys`` is saved, so that counting it is cheap. ``outcome`` is ``gone`` if the
-    source has no such row, ``rejected`` if it is invalid, else ``written``;
-    ``document`` is its JSON text. Where the keys are few, no link moves unless it
-    belongs to one of them.
+    ``keys`` is saved. ``outcome`` is ``gone`` if the source has no such row, or the
+    id is no UUID; ``rejected`` if the row is invalid; else ``written``. ``document``
+    is the JSON text.
     """
-    few = keys.count() <= MOST_BROADCAST_KEYS
-
-    def of(collection: str, key: str) -> DataFrame:
-        wanted = keys.where(F.col("collection") == collection).select(F.col("id").alias(key))
-        return F.broadcast(wanted) if few else wanted
-
-    movies, movie_rejects = build_movies_for(kv, kv.films.join(of("movies", "fid"), "fid", "left_semi"))
-    persons, person_rejects = split_valid(kv.persons.join(of("persons", "pid"), "pid", "left_semi"), PERSON_DOCUMENT_RULES,
-                                          "persons", PERSON_COLUMNS)
-    # Many keys are joined to the sums, since joining them to the credits would gather those of each person.
-    credits = kv.credits.join(of("persons", "pid"), "pid", "left_semi") if few else kv.credits
-    genres, genre_rejects = split_valid(kv.genres.join(of("genres", "gid"), "gid", "left_semi"), GENRE_DOCUMENT_RULES,
-                                        "genres", GENRE_COLUMNS)
-    built = {"movies": movies, "persons": documents.build_persons(persons, documents.person_credit_summary(credits)),
-             "genres": documents.build_genres(genres)}
-    made = [docs.select(F.lit(name).alias("collection"), "id", F.lit(None).cast("array<string>").alias("reasons"),
-                        F.lit(None).cast("string").alias("record"),
-                        F.to_json(F.struct(*schemas.DOCUMENT_SCHEMAS[name].names), JSON_OPTIONS).alias("document"))
-            for name, docs in built.items()]
-    refused = [rejects.withColumn("document", F.lit(None).cast("string")) for rejects in (movie_rejects, person_rejects, genre_rejects)]
+    made, refused = [], []
+    for name, schema in schemas.DOCUMENT_SCHEMAS.items():
+        docs, rejects = documents_of(kv, name, keys.where((F.col("collection") == name) & is_uuid("id")).select(F.col("id").alias("key")))
+        made.append(docs.select(F.lit(name).alias("collection"), "id", F.lit(None).cast("array<string>").alias("reasons"),
+                                F.lit(None).cast("string").alias("record"),
+                                F.to_json(F.struct(*schema.names), JSON_OPTIONS).alias("document")))
+        refused.append(rejects.withColumn("document", F.lit(None).cast("string")))
     found = reduce(DataFrame.unionByName, made + refused)
     return (keys.join(found, ["collection", "id"], "left")
             .select("collection", "id", F.when(F.col("document").isNotNull(), "written").when(F.col("reasons").isNotNull(), "rejected")

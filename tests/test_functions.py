@@ -59,3 +59,8 @@ def test_analyzer_chain_order():
     assert analyze_term("director's", "stem_english") == "director'"
     assert analyze_term("и") is None
     assert analyze_term("войны") == "войн"
+
+
+def test_a_word_of_many_y_is_stemmed():
+    # Behind a vowel, a final y becomes an i, as in "happy".
+    assert porter_stem("yyyed") == "yyi" and porter_stem("y" * 200_001 + "ed") == "y" * 200_000 + "i"
