@@ -10,8 +10,9 @@ least the wanted similarity are joined to classes.
 Equal texts are one node all the way, so copies cost nothing but their row.
 Among the candidates of a band, the pairs that hold them together best are
 compared first (two spanning forests over the sketches): a family of n similar
-texts costs a multiple of n comparisons, not n squared. Then every candidate pair
-whose texts are still in different classes is compared, so none is left out.
+texts costs a multiple of n comparisons, not n squared. Then all candidates that
+are still in different classes are compared inside their blocks, which return no
+more links than they have members, so none is left out and no pairs are written.
 """
 
 from __future__ import annotations
@@ -268,11 +269,14 @@ def _bucket_pairs(texts: DataFrame) -> DataFrame:
     return _pairs_within(members, ["key", "part"], lambda group, codes: spanning_pairs(codes).T)
 
 
-def _crossing_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
-    """All candidate pairs ``a, b`` of texts that share a band but no component (``root``) yet, each once.
+CELL = ["key", "row", "column"]
+
+
+def _crossing_members(texts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of each block that have a candidate there in another component (``root``), with their codes.
 
     In each bucket, the members outside its largest component meet all members.
-    Both sides are dealt out to blocks, and every pair of blocks is a group of its own."""
+    Both sides are dealt out to blocks, and every pair of blocks (``key, row, column``) is a group of its own."""
     members = texts.join(roots, "node", "left").select(
         "node", "codes", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("key"))
     buckets = (members.groupBy("key", "root").agg(F.count(F.lit(1)).alias("n"))
@@ -289,23 +293,87 @@ def _crossing_pairs(texts: DataFrame, roots: DataFrame) -> DataFrame:
     cells = F.explode(F.when(outside, F.concat(own, met)).otherwise(met))
     members = members.join(buckets, "key").select("key", "node", "codes", "root", cells.alias("cell"))
 
-    def crossing(group: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        side, root = group.column("side").to_numpy(), group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
-        rows, columns = np.flatnonzero(side == OUTSIDE_ROW), np.flatnonzero(side != OUTSIDE_ROW)
-        alike = agreement(codes[rows], codes[columns]) >= SKETCH_SIMILARITY * BINS
-        alike &= root[rows][:, None] != root[columns]
-        # Two members outside the largest component meet twice.
-        alike &= (side[columns] == MAIN_COLUMN) | (rows[:, None] < columns)
-        i, j = np.nonzero(alike)
-        return rows[i], columns[j]
-
-    return _pairs_within(members.select("key", "cell.*", "node", "codes", "root"), ["key", "row", "column"], crossing)
+    def crossing(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        i, j = _crossing(group, _codes(group))
+        yield from group.take(pa.array(np.unique(np.r_[i, j]))).combine_chunks().to_batches()
+
+    members = members.select("key", "cell.*", "node", "codes", "root")
+    return _groupwise(members, CELL, crossing, members.schema)
+
+
+def _codes(group: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(group.column("codes").to_pylist()), np.uint8).reshape(-1, 2 * BINS)
+
+
+def _crossing(group: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The candidate pairs of a block whose components differ, by their places in the group, in the order of the first."""
+    side, root = group.column("side").to_numpy(), group.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+    rows, columns = np.flatnonzero(side == OUTSIDE_ROW), np.flatnonzero(side != OUTSIDE_ROW)
+    alike = agreement(codes[rows], codes[columns]) >= SKETCH_SIMILARITY * BINS
+    alike &= root[rows][:, None] != root[columns]
+    # Two members outside the largest component meet twice.
+    alike &= (side[columns] == MAIN_COLUMN) | (rows[:, None] < columns)
+    i, j = np.nonzero(alike)
+    return rows[i], columns[j]
+
+
+def _crossing_links(members: DataFrame, texts: DataFrame, weights, least: float) -> DataFrame:
+    """Links ``a, b`` of at least the wanted similarity that join the components of each block's members.
+
+    Each member's text goes to its block once. A text is compared with all of its candidates there at a time,
+    without those that the block has joined to it already."""
+
+    def linked(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        i, j = _crossing(group, _codes(group))
+        weighed = [_weighed(text, weights.value) for text in texts_of(group.column("text").combine_chunks())]
+        sizes = np.array([len(found) for found, _ in weighed])
+        known, places = np.unique(np.concatenate([found for found, _ in weighed]), return_inverse=True)
+        heavy, ends = np.concatenate([w for _, w in weighed]), np.r_[0, np.cumsum(sizes)]
+        totals = np.array([w.sum() for _, w in weighed])
+        component = group.column("root").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        held, links = np.zeros(len(known)), []
+        # A text's candidates are taken together, but not more than COUNTED_SHINGLES at a time.
+        load = np.cumsum(sizes[j]) // COUNTED_SHINGLES
+        starts = np.flatnonzero(np.r_[True, (i[1:] != i[:-1]) | (load[1:] != load[:-1])]) if len(i) else np.zeros(0, np.int64)
+        for start, stop in zip(starts, np.r_[starts[1:], len(i)]):
+            one, others = i[start], j[start:stop]
+            others = others[component[others] != component[one]]
+            if not len(others):
+                continue
+            own = slice(ends[one], ends[one + 1])
+            held[places[own]] = heavy[own]
+            at = np.concatenate([np.arange(ends[k], ends[k + 1]) for k in others])
+            met, cuts = held[places[at]], np.r_[0, np.cumsum(sizes[others])[:-1]]
+            common = np.add.reduceat(np.minimum(met, heavy[at]), cuts)
+            plain = np.add.reduceat((met > 0).astype(np.int64), cuts)
+            held[places[own]] = 0
+            alike = np.maximum(common / (totals[one] + totals[others] - common), plain / (sizes[one] + sizes[others] - plain))
+            for other in others[alike >= least]:
+                if component[other] != component[one]:
+                    component[component == component[other]] = component[one]
+                    links.append((one, other))
+        nodes, ends = group.column("node").combine_chunks(), np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([nodes.take(pa.array(ends[:, side])) for side in (0, 1)], ["a", "b"])
+
+    return _groupwise(members.join(texts, "node"), CELL, linked, "a binary, b binary")
 
 
 def _pairs_within(members: DataFrame, by: list[str], find: Callable[[pa.Table, np.ndarray], tuple]) -> DataFrame:
     """The pairs of nodes ``a < b``, each once, that ``find`` names by their places in a group and its codes."""
 
-    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paired(group: pa.Table) -> Iterator[pa.RecordBatch]:
+        i, j = find(group, _codes(group))
+        nodes, low, high = group.column("node").combine_chunks(), np.minimum(i, j), np.maximum(i, j)  # in the order of nodes
+        for k in range(0, len(low), PAIR_ROWS):
+            yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x[k:k + PAIR_ROWS])) for x in (low, high)], ["a", "b"])
+
+    return _groupwise(members, by, paired, "a binary, b binary").distinct()
+
+
+def _groupwise(members: DataFrame, by: list[str], work: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """What ``work`` makes of each group of two members or more, which come in the order of their nodes."""
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in _with_end(batches):
             table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]).combine_chunks()
@@ -316,19 +384,11 @@ def _pairs_within(members: DataFrame, by: list[str], find: Callable[[pa.Table, n
             # The last group may go on in the next batch.
             end = table.num_rows if batch is None else int(starts[-1])
             rest = None if batch is None else table.slice(end).to_batches()[0]
-            nodes = table.column("node").combine_chunks()
-            codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(-1, 2 * BINS)
             for a, b in zip(starts, np.r_[starts[1:], table.num_rows]):
-                if b - a == 1 or a >= end:
-                    continue
-                i, j = find(table.slice(a, b - a), codes[a:b])
-                # A group is in the order of its nodes.
-                low, high = a + np.minimum(i, j), a + np.maximum(i, j)
-                for k in range(0, len(low), PAIR_ROWS):
-                    yield pa.RecordBatch.from_arrays([nodes.take(pa.array(x[k:k + PAIR_ROWS])) for x in (low, high)], ["a", "b"])
+                if b - a > 1 and a < end:
+                    yield from work(table.slice(a, b - a))
 
-    return (members.repartition(*by).sortWithinPartitions(*by, "node")
-            .mapInArrow(paired, "a binary, b binary").distinct())
+    return members.repartition(*by).sortWithinPartitions(*by, "node").mapInArrow(grouped, schema)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -336,12 +396,15 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _lent_texts(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of all ends of the pairs.
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
+def _lent_texts(documents: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of all wanted nodes.
 
     One row lends its text to each node that is compared; its id is part of the key, which spreads the copies."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    lenders = ends.join(nodes, "node").select("node", _id(F.col("least")).alias("id"))
+    lenders = wanted.join(nodes, "node").select("node", _id(F.col("least")).alias("id"))
     return (documents.select(_node(F.col("text")).alias("node"), _id(F.col("doc_id")).alias("id"), "text")
             .join(lenders, ["node", "id"]).dropDuplicates(["node", "id"]).select("node", "text").checkpoint())
 
@@ -416,11 +479,11 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
                                      F.first("codes").alias("codes"))
     nodes = nodes.checkpoint()
     pairs = _bucket_pairs(nodes).checkpoint()
-    roots = connected(_verified(pairs, _lent_texts(documents, nodes, pairs), weights, least))
+    roots = connected(_verified(pairs, _lent_texts(documents, nodes, _ends(pairs)), weights, least))
     # What failed may have stood in for a similar pair: all candidates that would still join two components are compared.
-    left = _crossing_pairs(nodes, roots).join(pairs, ["a", "b"], "left_anti").checkpoint()
+    left = _crossing_members(nodes, roots).checkpoint()
     if not left.isEmpty():
-        links = _verified(left, _lent_texts(documents, nodes, left), weights, least)
+        links = _crossing_links(left, _lent_texts(documents, nodes, left.select("node").distinct()), weights, least)
         roots = connected(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     known = nodes.select("node", "least").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = known.checkpoint()
