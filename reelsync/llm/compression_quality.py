@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.llm.batches import bound_batches, texts_of
-from reelsync.llm.labelled import class_share, fit_logistic, halves, labelled_sample, probability
+from reelsync.llm.labelled import class_share, fit_logistic, labelled_sample, probability
 
 BLOCK_BYTES = 400
 DICTIONARY_BYTES = 300_000
@@ -40,12 +40,17 @@ def _compressor(dictionary: bytes | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
-def _train(texts: list[str], rng: np.random.Generator) -> bytes:
-    """A dictionary from a few blocks of each text; from the plain blocks if they are too few to train on."""
-    blocks = []
-    for text in texts:
+def _some_blocks(texts: pa.Array) -> pa.Array:
+    """A few random blocks of each text, the same ones in every run."""
+    made = []
+    for text in texts_of(texts):
         own = _blocks(text.encode())
-        blocks += [own[i] for i in rng.permutation(len(own))[:BLOCKS_PER_TEXT]]
+        made.append([own[i] for i in np.random.default_rng(len(own)).permutation(len(own))[:BLOCKS_PER_TEXT]])
+    return pa.array(made, pa.list_(pa.binary()))
+
+
+def _train(blocks: list[bytes]) -> bytes:
+    """A dictionary from blocks of texts; the plain blocks if they are too few to train on."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
@@ -92,13 +97,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality",
     Without labelled texts of both classes, every text gets the share of good
     ones among the labels (a half if there are none).
     """
-    fit, calibrate = halves(labelled_sample(documents, labels, label, sample_rows))
-    rng = np.random.default_rng(5)
-    good, bad = (_train([text for _, text, value in fit if value == kind], rng) for kind in (1, 0))
-    features = _measure(good, bad)
-    x = np.array([features(text) for _, text, _ in calibrate]).reshape(-1, 2)
-    y = np.array([value for *_, value in calibrate])
-    return QualityModel(good, bad, tuple(fit_logistic(x, y, class_share(labels, label)).tolist()))
+    bound_batches(documents.sparkSession)
+    sample = labelled_sample(documents, labels, label, sample_rows)
+    blocks = F.arrow_udf(_some_blocks, "array<binary>")("text").alias("blocks")
+    rows = sample.where(~F.col("calibrates")).select("label", "place", blocks).collect()
+    good, bad = (_train([block for row in sorted(rows) if row.label == kind for block in row.blocks]) for kind in (1, 0))
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array([_measure(good, bad)(text) for text in texts_of(texts)], pa.list_(pa.float64()))
+
+    held = sorted(sample.where("calibrates").select("label", "place", features("text").alias("features")).collect())
+    weights = fit_logistic(np.array([row.features for row in held]).reshape(-1, 2), np.array([row.label for row in held]),
+                           class_share(labels, label))
+    return QualityModel(good, bad, tuple(weights.tolist()))
 
 
 def score_quality(df: DataFrame, model: QualityModel, text: str = "text", score: str = "quality_score") -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Labelled texts above this length are left out of a sample, so that it fits on the driver.
-SAMPLE_TEXT_CHARS = 30_000
-
+from reelsync.session import shared_root
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_per_class: int,
-                    seed: int = 17) -> list[tuple[int, str, int]]:
-    """Up to ``rows_per_class`` labelled texts of each class (0 and 1) in random
-    order, as ``(doc_id, text, label)``. Ids are drawn by hash before they meet
-    the documents, so no more texts than that move, and reruns agree."""
+                    calibrate_every: int = 2, seed: int = 17) -> DataFrame:
+    """Up to ``rows_per_class`` labelled texts of each class (0 and 1), whole and of any length.
+
+    The columns are ``doc_id``, ``text``, ``label``, ``place`` (a random order within the class, from 1) and
+    ``calibrates``, true for one row in ``calibrate_every`` of each class: those are kept from fitting.
+    Ids are drawn by hash before they meet the documents, so no more texts than
+    that move, and reruns agree. Texts stay in the cluster: they are saved once,
+    and a model collects only what it learns from them."""
+    shared_root(documents.sparkSession)  # the sample is saved there
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull())
     known = known.select("doc_id", F.col(label).cast("int").alias("label")).distinct()
     order = F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")
@@ -22,21 +25,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows_pe
     for value in (0, 1):
         drawn = known.where(F.col("label") == value).orderBy(*order).limit(rows_per_class)
         ids = drawn if ids is None else ids.unionByName(drawn)
-    texts = documents.select("doc_id", "text").where(
-        F.col("text").isNotNull() & (F.length("text") <= SAMPLE_TEXT_CHARS))
-    rows = texts.join(F.broadcast(ids), "doc_id").select("doc_id", "text", "label").collect()
-    rows = sorted(set(map(tuple, rows)))
-    return [rows[i] for i in np.random.default_rng(seed).permutation(len(rows))]
-
-
-def halves(rows: list[tuple]) -> tuple[list[tuple], list[tuple]]:
-    """Two parts of a sample with the classes in equal shares: one to fit on, one to calibrate on."""
-    parts: tuple[list, list] = [], []
-    for value in (0, 1):
-        own = [row for row in rows if row[2] == value]
-        parts[0].extend(own[::2])
-        parts[1].extend(own[1::2])
-    return parts
+    ids = ids.withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
+    texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
+    return (texts.join(F.broadcast(ids), "doc_id").distinct()
+            .withColumn("calibrates", F.col("place") % calibrate_every == 0).checkpoint())
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, share: float, penalty: float = 1.0) -> np.ndarray:

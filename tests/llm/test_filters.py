@@ -38,11 +38,35 @@ def test_models_without_labels(spark, documents):
     assert {r.s for r in toxicity_neighbours.score_toxicity(documents, model, score="s").collect()} == {0.5}
 
 
+def test_many_rare_insults_are_learned(spark):
+    # Made up: 50 invented insults, each in about 30 of 1,500 toxic texts.
+    insults = ["".join(chr(97 + (i * 7 + j * j * (i + 3)) % 26) for j in range(9)) for i in range(50)]
+    rows = [(i, f"{prose(i, 40)} {insults[i // 2 % 50]}" if i % 2 else prose(i, 40), i % 2) for i in range(3_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    held_out = _remainder(5) == 0
+    model = toxicity_neighbours.fit_toxicity(df, df.where(~held_out))
+    found = toxicity_neighbours.score_toxicity(df.where(held_out), model).collect()
+    assert len(found) > 400 and np.mean([(r.toxicity >= 0.5) == r.toxic for r in found]) > 0.98
+
+
+def test_classes_of_long_texts_are_learned(spark):
+    # Made up: the bad and toxic texts are all longer than 100,000 characters.
+    rows = [(i, prose(i, 200) if i % 2 else (prose(i, 400).upper() + " grumblecake ") * 60, i % 2, 1 - i % 2) for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int").repartition(4)
+    held_out = _remainder(3) == 1
+    quality = compression_quality.fit_quality(df, df.where(~held_out))
+    toxic = toxicity_neighbours.fit_toxicity(df, df.where(~held_out))
+    scored = toxicity_neighbours.score_toxicity(compression_quality.score_quality(df, quality), toxic)
+    assert all((r.quality_score >= 0.5) == r.quality and (r.toxicity >= 0.5) == r.toxic
+               for r in scored.where(held_out).collect())
+
+
 def test_block_maxima_lose_no_neighbour():
     rng = np.random.default_rng(4)
     vectors = rng.random((300, 20)) * (rng.random((300, 20)) < 0.2)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    index = toxicity_neighbours.ExampleIndex(vectors, np.arange(300), np.arange(300) % 2)
+    examples = [(i, i % 2, np.flatnonzero(vector), vector[vector > 0]) for i, vector in enumerate(vectors)]
+    index = toxicity_neighbours.ExampleIndex(examples, 20)
     for _ in range(50):
         at = np.sort(rng.permutation(20)[:4])
         weights = rng.random(4)
