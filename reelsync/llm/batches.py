@@ -1,10 +1,10 @@
-"""Small helpers for functions that work on Arrow batches inside Spark tasks."""
+"""Small helpers that the corpus operators share, most of them for Arrow batches inside Spark tasks."""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from reelsync.session import shared_root
 
@@ -30,3 +30,11 @@ def int_lists(parts: list[bytes]) -> pa.ListArray:
     lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+
+
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, or with as many underscores behind it as it takes to be no column of the table."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

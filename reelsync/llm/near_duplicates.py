@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.llm.batches import bound_batches, texts_of
+from reelsync.llm.batches import bound_batches, spare_name, texts_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -496,9 +496,9 @@ def keep_one(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row of every near-duplicate class, with all columns: the one with the
     smallest id (null last), then with the smallest digest. Repeated rows count as one."""
     classes = duplicate_classes(documents, least)
+    keys = [spare_name(documents, name) for name in ("own_id", "own_node")]
     chosen = classes.groupBy("root").agg(F.min(F.struct(
-        F.col("doc_id").isNull().alias("unnamed"), _id(F.col("doc_id")).alias("__id"), F.col("node").alias("__node"))).alias("x"))
-    keys = ["__id", "__node"]
-    rows = documents.withColumns({"__id": _id(F.col("doc_id")), "__node": _node(F.col("text"))})
-    return rows.join(chosen.select("x.__id", "x.__node"), keys).dropDuplicates(keys).select(
+        F.col("doc_id").isNull().alias("unnamed"), _id(F.col("doc_id")).alias(keys[0]), F.col("node").alias(keys[1]))).alias("x"))
+    rows = documents.withColumns({keys[0]: _id(F.col("doc_id")), keys[1]: _node(F.col("text"))})
+    return rows.join(chosen.select(*[f"x.{key}" for key in keys]), keys).dropDuplicates(keys).select(
         *[F.col(f"`{name}`") for name in documents.columns])

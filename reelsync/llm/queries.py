@@ -109,10 +109,24 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The words that a mix by source weights takes of every document, beside its source's size and target."""
+    """Write a mix by source weights, and read back how many words it takes of every document.
+
+    Beside them stand the size and the target of the document's source. Equal
+    rows are drawn together, so each has an equal share of what the mix holds of them."""
+    path, key = new_run_folder(spark, "mix"), ["doc_id", "source", "text_hash"]
     mixed = source_mix.mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target",
-                        (F.col("mix.size") * F.size("mix.shards")).alias("taken"))
+    source_mix.mixed_rows(mixed).write.parquet(path)
+    hashed = F.xxhash64("text").alias("text_hash")
+    taken = spark.read.parquet(path).select("doc_id", "source", hashed, source_mix.word_count(F.col("text")).alias("taken"))
+    rows = mixed.select("doc_id", "source", hashed, "mix.size", "mix.source_size", "mix.target")
+    # Documents and mixed rows meet in one grouping: no join, and a missing document has taken nothing.
+    own = F.struct("size", "source_size", "target")
+    met = (rows.select(*key, own.alias("own"), F.lit(0).cast("long").alias("taken"))
+           .unionByName(taken.withColumn("own", F.lit(None)))
+           .groupBy(*key).agg(F.first("own", ignorenulls=True).alias("own"), F.count("own").alias("rows"),
+                              F.sum("taken").alias("taken")))
+    share = F.expr("taken div `rows`").alias("taken")
+    return met.select("doc_id", "own.*", share, F.explode(F.expr("array_repeat(0, int(`rows`))")).alias("equal")).drop("equal")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from reelsync.llm import chat_format, near_duplicates, source_mix, vector_search
+from reelsync.llm import chat_format, near_duplicates, queries, source_mix, vector_search
 
 
 def test_turns_are_found_and_read_back(spark):
@@ -64,6 +64,36 @@ def test_mix_meets_targets_and_repeats(spark, documents):
     assert source_mix.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_full_sources_give_no_third_copy(spark):
+    # Made up: the small source is drawn twice, and most of its documents are empty.
+    rows = [(i, "a", "few words" if i % 50 == 0 else "") for i in range(2_000)] + [(i, "b", "word " * 90) for i in range(2_000, 2_300)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    made = source_mix.mix_sources(df, weights=(5, 1), shard_words=5_000).select("source", "mix.shards").collect()
+    assert {len(r.shards) for r in made if r.source == "a"} == {2}
+    sizes = {}
+    for shard in (shard for r in made for shard in r.shards if r.source == "b"):
+        sizes[shard] = sizes.get(shard, 0) + 1
+    assert len(sizes) == 8 and max(sizes.values()) < 3 * min(sizes.values())
+
+
+def test_columns_of_any_name_are_kept(spark):
+    names = ["own_size", "own_block", "of_source", "of_block", "plan", "own_id", "own_node", "size", "target", "block", "__size", "__id"]
+    df = spark.createDataFrame([(1, "a", "some words here", *names), (2, None, None, *names)],
+                               ["doc_id", "source", "text", *names])
+    mixed = source_mix.mix_sources(df)
+    assert sorted(map(str, mixed.drop("mix").collect())) == sorted(map(str, df.collect()))
+    assert source_mix.mixed_rows(mixed).columns == df.columns
+    assert sorted(map(str, near_duplicates.keep_one(df).collect())) == sorted(map(str, df.collect()))
+
+
+def test_mixed_words_are_read_back(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mix_words(spark, str(tmp_path)).collect()
+    plan = source_mix.mix_sources(documents).selectExpr(
+        "doc_id", "mix.size", "mix.source_size", "mix.target", "mix.size * size(mix.shards) taken").collect()
+    assert sorted(map(str, found)) == sorted(map(str, plan))
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.standard_normal((400, 24))
