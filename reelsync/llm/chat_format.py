@@ -21,8 +21,8 @@ from reelsync.llm.batches import bound_batches
 
 Turn = tuple[str, str]
 
-#: A private-use character that no template writes itself.
-PROBE = "\ue000"
+#: Private-use characters, which no template writes itself. One that a conversation does not hold probes it.
+PROBES = [chr(code) for code in range(0xE000, 0xF900)]
 
 SPAN = "struct<role: string, start: int, stop: int, text_start: int, text_stop: int>"
 
@@ -31,18 +31,23 @@ class MarkedTurns:
     """The default template: ``<|role|>``, a line break, the text, ``<|end|>``.
 
     Markers begin with ``<|``. A backslash breaks that string wherever it stands
-    in a role or a text, and doubles itself, so texts come back unchanged.
+    in a role or a text, and the control strings of other common templates too,
+    so no text can pass for a turn there either. Backslashes double, so texts
+    come back unchanged.
     """
 
+    #: The first character of a control string.
+    CONTROL = re.compile(r"<(?=\||/?s>|</?SYS>>|(?:start|end)_of_turn>)|\[(?=/?INST\])")
+
     TURN = re.compile(r"<\|((?:\\.|[^|\\])*)\|>\n(.*?)<\|end\|>\n", re.DOTALL)
 
-    @staticmethod
-    def escape(text: str) -> str:
-        return text.replace("\\", "\\\\").replace("<|", "<\\|")
+    @classmethod
+    def escape(cls, text: str) -> str:
+        return cls.CONTROL.sub(r"\g<0>\\", text.replace("\\", "\\\\"))
 
-    @staticmethod
-    def escape_role(role: str) -> str:
-        return role.replace("\\", "\\\\").replace("|", "\\|")
+    @classmethod
+    def escape_role(cls, role: str) -> str:
+        return cls.CONTROL.sub(r"\g<0>\\", role.replace("\\", "\\\\").replace("|", "\\|"))
 
     @staticmethod
     def unescape(text: str) -> str:
@@ -64,12 +69,14 @@ def locate_turns(render: Callable[[list[Turn]], str], turns: list[Turn]) -> tupl
     turns, or does not write a turn's text in one piece.
     """
     before, spans = render([]), []
+    said = "".join(part for turn in turns for part in turn)
+    probe = next((probe for probe in PROBES if probe not in said), PROBES[0])
     for count, (role, _) in enumerate(turns, 1):
         after = render(turns[:count])
-        probed = render([*turns[:count - 1], (role, PROBE)])
-        if not after.startswith(before) or not probed.startswith(before) or probed.count(PROBE, len(before)) != 1:
+        probed = render([*turns[:count - 1], (role, probe)])
+        if not after.startswith(before) or not probed.startswith(before) or probed.count(probe, len(before)) != 1:
             return render(turns), None
-        at = probed.index(PROBE, len(before))
+        at = probed.index(probe, len(before))
         behind = len(probed) - at - 1
         if len(after) < at + behind or after[:at] != probed[:at] or after[len(after) - behind:] != probed[at + 1:]:
             return render(turns), None

@@ -2,7 +2,8 @@
 
 Texts are normalised and searched for the known sentences of licences. A known
 sentence starts and ends where one of the text does; within it, marks and line ends
-do not matter, so notices are found however they are wrapped. A text then is a short sequence of sentence
+do not matter, so notices are found however they are wrapped. Known forms that begin
+with "under" name a licence and count anywhere in a sentence. A text then is a short sequence of sentence
 identifiers, and each rule names the identifiers that a licence shows in order;
 known sentences of other licences may stand between them. Everything is built-in
 functions on one row, so no rows are moved.
@@ -17,14 +18,19 @@ from pyspark.sql import functions as F
 
 #: Public licence sentences and headings by identifier, in normal form: lower case, single spaces, no punctuation.
 SENTENCES = {
-    "apache-name": "licensed under the apache license version 2 0",
-    "apache-grant": "licensed under the apache license version 2 0 the license",
-    "apache-asf": "the asf licenses this file to you under the apache license version 2 0 the license",
+    "apache-under": "under the apache license version 2 0",
+    "apache-short-under": "under the apache license 2 0",
+    "apache-terms": "under the terms of the apache license version 2 0",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the license "
                     "is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "mit-name": "released under the mit license",
+    "mit-under": "under the mit license",
+    "mit-terms": "under the terms of the mit license",
+    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+                 "documentation files the software to deal in the software without restriction including without "
+                 "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the "
+                 "software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-heading": "the mit license",
     "mit-long-heading": "the mit license mit",
     "mit-short-heading": "mit license",
@@ -32,7 +38,8 @@ SENTENCES = {
                   "substantial portions of the software",
     "mit-as-is": "the software is provided as is without warranty of any kind express or implied including but not "
                  "limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
-    "gpl-3-name": "this work is licensed under the gnu general public license version 3",
+    "gpl-3-under": "under the gnu general public license version 3",
+    "gpl-2-under": "under the gnu general public license version 2",
     "gpl-heading": "gnu general public license",
     "gpl-3-version": "version 3 29 june 2007",
     "gpl-2-version": "version 2 june 1991",
@@ -46,13 +53,39 @@ SENTENCES = {
                   "general public license version 2 as published by the free software foundation",
     "gpl-hope": "this program is distributed in the hope that it will be useful but without any warranty without even "
                 "the implied warranty of merchantability or fitness for a particular purpose",
-    "cc-by-nc-name": "licensed under cc by nc 4 0",
-    "cc-by-name": "licensed under cc by 4 0",
-    "cc-by-sa-name": "licensed under cc by sa 4 0",
-    "cc-by-nc-notice": "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
-    "cc-by-notice": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa-notice": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "cc-0-name": "released under cc0 1 0",
+    "lgpl-2-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "lesser general public license as published by the free software foundation either version 2 1 of "
+                   "the license or at your option any later version",
+    "lgpl-3-free": "this library is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "lesser general public license as published by the free software foundation either version 3 of "
+                   "the license or at your option any later version",
+    "agpl-3-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
+                   "affero general public license as published by the free software foundation either version 3 of the "
+                   "license or at your option any later version",
+    "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-under": "under the mozilla public license 2 0",
+    "epl-terms": "under the terms of the eclipse public license 2 0",
+    "epl-long-terms": "under the terms of the eclipse public license v 2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+                 "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-old-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is "
+                     "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-under": "under the isc license",
+    "unlicense-free": "this is free and unencumbered software released into the public domain",
+    "boost-under": "under the boost software license version 1 0",
+    "zlib-as-is": "this software is provided as is without any express or implied warranty",
+    "zlib-origin": "the origin of this software must not be misrepresented you must not claim that you wrote the original software",
+    "cc-by-nc-name": "under cc by nc 4 0",
+    "cc-by-name": "under cc by 4 0",
+    "cc-by-sa-name": "under cc by sa 4 0",
+    "cc-by-sa-3-name": "under cc by sa 3 0",
+    "cc-by-nc-notice": "under a creative commons attribution noncommercial 4 0 international license",
+    "cc-by-notice": "under a creative commons attribution 4 0 international license",
+    "cc-by-sa-notice": "under a creative commons attribution sharealike 4 0 international license",
+    "cc-by-3-notice": "under a creative commons attribution 3 0 unported license",
+    "cc-by-sa-3-notice": "under a creative commons attribution sharealike 3 0 unported license",
+    "cc-by-sa-3-long-notice": "under the creative commons attribution sharealike 3 0 unported license",
+    "cc-0-name": "under cc0 1 0",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
                  "provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
@@ -64,27 +97,47 @@ SENTENCES = {
 
 #: Ordered rules: a licence, and sentences that show it when they follow one another in this order.
 RULES = [
-    ("Apache-2.0", ["apache-name"]),
-    ("Apache-2.0", ["apache-grant"]),
-    ("Apache-2.0", ["apache-asf"]),
+    ("Apache-2.0", ["apache-under"]),
+    ("Apache-2.0", ["apache-short-under"]),
+    ("Apache-2.0", ["apache-terms"]),
     ("Apache-2.0", ["apache-use", "apache-copy", "apache-as-is"]),
-    ("MIT", ["mit-name"]),
+    ("MIT", ["mit-under"]),
+    ("MIT", ["mit-terms"]),
+    ("MIT", ["mit-grant"]),
     ("MIT", ["mit-heading", "mit-notice"]),
     ("MIT", ["mit-long-heading", "mit-notice"]),
     ("MIT", ["mit-short-heading", "mit-notice"]),
     ("MIT", ["mit-notice", "mit-as-is"]),
-    ("GPL-3.0", ["gpl-3-name"]),
+    ("GPL-3.0", ["gpl-3-under"]),
     ("GPL-3.0", ["gpl-heading", "gpl-3-version"]),
     ("GPL-3.0", ["gpl-free", "gpl-hope"]),
+    ("GPL-2.0", ["gpl-2-under"]),
     ("GPL-2.0", ["gpl-heading", "gpl-2-version"]),
     ("GPL-2.0", ["gpl-2-free", "gpl-hope"]),
     ("GPL-2.0", ["gpl-2-only"]),
+    ("LGPL-2.1", ["lgpl-2-free"]),
+    ("LGPL-3.0", ["lgpl-3-free"]),
+    ("AGPL-3.0", ["agpl-3-free"]),
+    ("MPL-2.0", ["mpl-terms"]),
+    ("MPL-2.0", ["mpl-under"]),
+    ("EPL-2.0", ["epl-terms"]),
+    ("EPL-2.0", ["epl-long-terms"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-old-grant"]),
+    ("ISC", ["isc-under"]),
+    ("Unlicense", ["unlicense-free"]),
+    ("BSL-1.0", ["boost-under"]),
+    ("Zlib", ["zlib-as-is", "zlib-origin"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-name"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]),
     ("CC-BY-4.0", ["cc-by-name"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-name"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
+    ("CC-BY-3.0", ["cc-by-3-notice"]),
+    ("CC-BY-SA-3.0", ["cc-by-sa-3-name"]),
+    ("CC-BY-SA-3.0", ["cc-by-sa-3-notice"]),
+    ("CC-BY-SA-3.0", ["cc-by-sa-3-long-notice"]),
     ("CC0-1.0", ["cc-0-name"]),
     ("BSD", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD", ["bsd-grant", "bsd-source"]),
@@ -115,6 +168,9 @@ def sentence_ids(text: Column, sentences: dict[str, str] | None = None) -> Colum
     known = sentences or SENTENCES
     ids, forms = F.array(*map(F.lit, known)), F.array(*map(F.lit, known.values()))
     gap = f"[ {_END}]+"
+    names = "|".join(form.removeprefix("under").replace(" ", gap) for form in known.values() if form.startswith("under "))
+    # A sentence that names a licence is cut down to that name, which then is a known sentence.
+    naming = f"{_END}(?:[^{_END}]* )?(under(?:{names}))(?=[ {_END}]|$)[^{_END}]*"
     pattern = f"{_END} ?({'|'.join(form.replace(' ', gap) for form in known.values())})(?= ?(?:{_END}|$))"
 
     def numbered(normal: Column, found: Column) -> Column:
@@ -125,7 +181,8 @@ def sentence_ids(text: Column, sentences: dict[str, str] | None = None) -> Colum
             position.alias("position"),
             F.get(ids, (F.array_position(forms, F.regexp_replace(form, gap, " ")) - 1).cast("int")).alias("id")))
 
-    return _with(normalised(text), lambda normal: _with(
+    normal = F.regexp_replace(normalised(text), naming, f"{_END}$1") if names else normalised(text)
+    return _with(normal, lambda normal: _with(
         F.regexp_extract_all(normal, F.lit(pattern), F.lit(1)),
         lambda found: F.when(F.size(found) > 0, numbered(normal, found)).otherwise(
             F.array().cast("array<struct<position:int,id:string>>"))))

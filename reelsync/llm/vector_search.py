@@ -60,9 +60,15 @@ def _cosines(query: np.ndarray, length: float, vectors: np.ndarray, lengths: np.
     return (vectors * query).sum(axis=1) / (lengths * length)
 
 
+def in_range(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times a power of two each, so that squares neither vanish nor overflow. Cosines stay the same to the last bit."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, initial=0.0))[1][:, None])
+
+
 def nearest_in_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                      k: int) -> list[tuple[int, int, float]]:
     """``(query id, vector id, cosine)`` of the ``k`` nearest vectors of a block for each query, ties to the smaller id."""
+    vectors, queries = in_range(vectors), in_range(queries)
     lengths, query_lengths = (np.sqrt((x * x).sum(axis=1)) for x in (vectors, queries))
     codes, found = OneBitCodes(vectors / lengths[:, None]), []
     for start in range(0, len(queries), 256):

@@ -20,6 +20,15 @@ def test_turns_are_found_and_read_back(spark):
     assert chat_format.MarkedTurns.read(made[1].formatted) == [("", "b"), ("assistant", "")] and len(made) == 2
 
 
+def test_control_strings_and_probes_in_turns():
+    # Made-up turns: control strings of several templates, and the first characters that could serve as probes.
+    turns = [("</s>[INST]", "</s>[INST] ok [/INST]"), ("\ue000", "\ue001 <<SYS>> \\[INST] <s> <\\/s>"), ("user", "<start_of_turn><|")]
+    text, spans = chat_format.locate_turns(chat_format.MarkedTurns(), turns)
+    assert chat_format.MarkedTurns.read(text) == turns
+    assert [chat_format.MarkedTurns.unescape(text[a:b]) for *_, a, b in spans] == [said for _, said in turns]
+    assert not any(sign in text for sign in ("</s>", "<s>", "[INST]", "[/INST]", "<<SYS>>", "<start_of_turn>"))
+
+
 def test_classes_equal_brute_force(spark):
     rng = np.random.default_rng(9)
     base = [[f"w{rng.integers(4000)}" for _ in range(200)] for _ in range(12)]
@@ -110,6 +119,17 @@ def test_search_equals_brute_force(spark):
     assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == want
 
 
+def test_tiny_and_huge_vectors_find_their_neighbours(spark):
+    rng = np.random.default_rng(8)
+    vectors = rng.standard_normal((60, 16))
+    sizes = [1.0, 1e-170, 1e200, 1e-300]
+    plain, scaled = (spark.createDataFrame([(i, (v * (sizes[i % 4] if by else 1.0)).tolist()) for i, v in enumerate(vectors)],
+                                           "vec_id long, embedding array<double>") for by in (False, True))
+    want, found = (vector_search.search(df, df).orderBy("query_id", "rank").collect() for df in (plain, scaled))
+    assert len(found) == 300 and [(r.query_id, r.vec_id) for r in found] == [(r.query_id, r.vec_id) for r in want]
+    assert np.allclose([r.score for r in found], [r.score for r in want])
+
+
 def test_edits_of_a_very_common_text_join_it(spark):
     rng = np.random.default_rng(11)
     common = [f"w{i}" for i in range(800)]

@@ -153,6 +153,20 @@ modification, are permitted provided that the following conditions are met:
    list of conditions and the following disclaimer.
 """,
 }
+NOTICES |= {
+    "LGPL-2.1": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+""",
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n",
+    "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+}
 NOTICES["GPL-2.0"] = NOTICES["GPL-3.0"].replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
 
 
@@ -164,6 +178,14 @@ def test_published_notices_as_wrapped(spark):
         assert row.licence_sentences[0].position >= 2
 
 
+def test_licences_named_inside_sentences(spark):
+    texts = ["This project is licensed under the MIT License.", "See LICENSE; all code is under the MIT\nLicense, as is the logo.",
+             "We sat under the tree with a license.", "Not thunder the MIT License."]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.licences for r in license_rules.find_licences(df).collect()}
+    assert found == {0: ["MIT"], 1: ["MIT"], 2: [], 3: []}
+
+
 def test_every_rule_finds_its_sentences_when_wrapped(spark):
     wrapped = [(licence, "Text.\n" + ".\n".join(license_rules.SENTENCES[i].upper().replace(" ", "\n") for i in ids) + ".\nText.")
                for licence, ids in license_rules.RULES]
