@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsync.llm import compression_quality, divergence_rules, near_duplicates, prefix_bpe, source_mix
+from reelsync.llm.batches import spare_name
 from reelsync.session import new_run_folder
 
 
@@ -24,13 +25,15 @@ def _where(made: DataFrame, condition, documents: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the compression classifier finds more likely bad than good."""
     model = compression_quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _where(compression_quality.score_quality(docs, model, score="__score"), F.col("__score") >= 0.5, docs)
+    score = spare_name(docs, "score")
+    return _where(compression_quality.score_quality(docs, model, score=score), F.col(score) >= 0.5, docs)
 
 
 def keep_regular_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repetitive, or unlike every language of the corpus."""
     references = divergence_rules.language_references(docs)
-    return _where(divergence_rules.apply_rules(docs, references, verdict="__rules"), F.col("__rules.kept"), docs)
+    rules = spare_name(docs, "rules")
+    return _where(divergence_rules.apply_rules(docs, references, verdict=rules), F.col(f"{rules}.kept"), docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +43,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sources towards their target weights: documents are left out, kept or repeated, and shuffled."""
-    return source_mix.mixed_rows(source_mix.mix_sources(docs, mix="__mix"), mix="__mix")
+    mix = spare_name(docs, "mix")
+    return source_mix.mixed_rows(source_mix.mix_sources(docs, mix=mix), mix=mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
