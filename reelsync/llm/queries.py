@@ -115,7 +115,7 @@ def source_mix_words(spark: SparkSession, folder: str) -> DataFrame:
     rows are drawn together, so each has an equal share of what the mix holds of them."""
     path, key = new_run_folder(spark, "mix"), ["doc_id", "source", "text_hash"]
     mixed = source_mix.mix_sources(_table(spark, folder, "documents").select("doc_id", "source", "text"))
-    source_mix.mixed_rows(mixed).write.parquet(path)
+    source_mix.mixed_rows(mixed).write.option("compression", "zstd").parquet(path)
     hashed = F.xxhash64("text").alias("text_hash")
     taken = spark.read.parquet(path).select("doc_id", "source", hashed, source_mix.word_count(F.col("text")).alias("taken"))
     rows = mixed.select("doc_id", "source", hashed, "mix.size", "mix.source_size", "mix.target")
