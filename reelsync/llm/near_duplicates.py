@@ -34,6 +34,9 @@ BAND_ROWS = 4
 #: Shingles in this share of all documents or more get a lower weight, never under LEAST_WEIGHT; all rarer ones weigh 1.
 COMMON_SHARE = 0.005
 LEAST_WEIGHT = 0.3
+#: Cells in each row of the table in which shingles are counted, and cells that are added up together.
+CELLS = 2**20
+PART_CELLS = 2**11
 #: Shingles counted or remembered together, and members of a band's bucket compared together.
 COUNTED_SHINGLES = 2_000_000
 BUCKET_ROWS = 1_000
@@ -89,55 +92,72 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return ordered[first], np.diff(np.r_[first, len(ordered)])
 
 
+def _cells(found: np.ndarray) -> np.ndarray:
+    """The cell of each shingle in both rows of the table of counts."""
+    spread = mixed(found, 10)
+    return np.stack([spread % np.uint64(CELLS), (spread >> np.uint64(32)) % np.uint64(CELLS)]).astype(np.int64)
+
+
 class ShingleWeights:
-    """Inverse document frequencies of the common shingles; all others weigh 1."""
+    """Inverse document frequencies of the common shingles, looked up by their cells; all others weigh 1."""
 
-    def __init__(self, hashes: np.ndarray, shares: np.ndarray):
-        order = np.argsort(hashes)
-        self.hashes = hashes[order]
-        weights = np.log(np.minimum(shares[order], 1)) / np.log(COMMON_SHARE)
-        self.weights = np.clip(weights, LEAST_WEIGHT, 1.0)
+    def __init__(self, shares: np.ndarray):
+        weights = np.log(np.clip(shares, COMMON_SHARE, 1)) / np.log(COMMON_SHARE)
+        self.weights = np.maximum(weights, LEAST_WEIGHT).astype(np.float32)
 
     def of(self, found: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.ones(len(found))
-        at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == found, self.weights[at], 1.0)
+        # Rare shingles may share one cell with a common one, but hardly both.
+        first, second = _cells(found)
+        return np.maximum(self.weights[0][first], self.weights[1][second]).astype(np.float64)
 
 
 def count_shingles(documents: DataFrame) -> ShingleWeights:
     """Weights from the document frequencies of common shingles, over all rows.
 
-    Tasks pass on what is common among a few thousand documents at a time, so
-    a share may be low by a quarter of ``COMMON_SHARE``; the result is bounded by
-    the length of texts over that share."""
+    The frequencies are counted in a count-min sketch: a table of two rows of
+    ``CELLS`` cells, whatever the size of the corpus. The tables of all tasks are
+    added up, so weights do not depend on how the documents are partitioned."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, rows = [], 0, 0
+        counts, held, size, rows = np.zeros((2, CELLS), np.int64), [], 0, 0
 
-        def common() -> pa.RecordBatch:
-            ordered = np.sort(np.concatenate(held)) if held else np.empty(0, np.uint64)
-            first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]]) if len(ordered) else np.empty(0, np.int64)
-            counts = np.diff(np.r_[first, len(ordered)])
-            kept = counts >= max(2, COMMON_SHARE / 4 * rows)
-            return pa.RecordBatch.from_pydict({
-                "shingle": pa.array(np.r_[None, ordered[first][kept].view(np.int64)], pa.int64()),
-                "n": pa.array(np.r_[rows, counts[kept]].astype(np.int64))})
+        def add() -> None:
+            for own, cells in zip(counts, _cells(np.concatenate(held))):
+                own += np.bincount(cells, minlength=CELLS)
 
         for batch in batches:
             for text in texts_of(batch.column(0)):
                 held.append(shingles(text)[0])
                 size, rows = size + len(held[-1]), rows + 1
                 if size >= COUNTED_SHINGLES:
-                    yield common()
-                    held, size, rows = [], 0, 0
-        yield common()
-
-    sums = documents.select("text").mapInArrow(counted, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    sums = sums.checkpoint()
-    rows = (sums.where("shingle is null").first() or (None, 0))[1]
-    found = sums.where(F.col("shingle").isNotNull() & (F.col("n") >= COMMON_SHARE * max(rows, 1)) & (F.col("n") > 2)).toPandas()
-    return ShingleWeights(found["shingle"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(float) / max(rows, 1))
+                    add()
+                    held, size = [], 0
+        if held:
+            add()
+        if rows:
+            parts = [pa.compress(part.tobytes(), "zstd", asbytes=True) for part in counts.astype("<i4").reshape(-1, PART_CELLS)]
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array(range(len(parts)), pa.int32()), "n": pa.array([rows] * len(parts), pa.int64()),
+                "counts": pa.array(parts, pa.binary())})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        rows: dict[int, int] = {}
+        for batch in batches:
+            for part, n, packed in zip(*(column.to_pylist() for column in batch.columns)):
+                counts = np.frombuffer(pa.decompress(packed, 4 * PART_CELLS, "zstd"), "<i4")
+                sums[part], rows[part] = sums.get(part, 0) + counts.astype(np.int64), rows.get(part, 0) + n
+        for part, counts in sums.items():
+            own = counts - np.median(counts)  # the rare shingles that fall into every cell
+            common = np.flatnonzero((own > 2) & (own >= COMMON_SHARE * rows[part]))
+            yield pa.RecordBatch.from_pydict({
+                "cell": pa.array(part * PART_CELLS + common, pa.int64()), "share": pa.array(own[common] / rows[part], pa.float64())})
+
+    tables = documents.select("text").mapInArrow(counted, "part int, n long, counts binary")
+    found = tables.repartition("part").mapInArrow(summed, "cell long, share double").toPandas()  # at most 2 * CELLS rows
+    shares = np.zeros(2 * CELLS)
+    shares[found["cell"].to_numpy(np.int64)] = found["share"].to_numpy(float)
+    return ShingleWeights(shares.reshape(2, CELLS))
 
 
 #: For each bin, the order in which it borrows from others while it is empty.

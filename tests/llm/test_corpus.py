@@ -166,3 +166,15 @@ def test_only_partner_is_found_among_relatives(spark, monkeypatch, bucket_rows):
     assert 1 < len(set(root)) < 100
     found = near_duplicates.duplicate_classes(df).collect()
     assert {r.doc_id: r.class_id for r in found} == dict(enumerate(root))
+
+
+def test_shingle_weights_do_not_depend_on_partitions(spark):
+    # 59 of 1,000 texts share a passage; 50 shingles lie wholly inside it.
+    passage = " ".join(f"p{i}" for i in range(54))
+    texts = [" ".join(f"w{i}-{k}" for k in range(20)) + (f" {passage}" if i % 17 == 0 else "") for i in range(1000)]
+    df = spark.createDataFrame([(text,) for text in texts], "text string")
+    few, many = (near_duplicates.count_shingles(df.repartition(n)) for n in (2, 100))
+    assert np.array_equal(few.weights, many.weights)
+    found, _ = near_duplicates.shingles(passage)
+    assert np.allclose(many.of(found), np.log(59 / 1000) / np.log(near_duplicates.COMMON_SHARE))
+    assert (many.of(near_duplicates.shingles(texts[1])[0]) == 1).all()
