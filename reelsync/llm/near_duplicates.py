@@ -37,8 +37,9 @@ LEAST_WEIGHT = 0.3
 #: Cells in each row of the table in which shingles are counted, and cells that are added up together.
 CELLS = 2**20
 PART_CELLS = 2**11
-#: Shingles counted or remembered together, and members of a band's bucket compared together.
+#: Shingles counted or remembered together, shingles sketched together, and members of a band's bucket compared together.
 COUNTED_SHINGLES = 2_000_000
+SKETCHED_SHINGLES = 100_000
 BUCKET_ROWS = 1_000
 #: Sketches of candidates must agree in this share of the bins: similar texts fall below it once in a thousand times.
 SKETCH_SIMILARITY = 0.62
@@ -50,6 +51,9 @@ MEMO_WORDS = 500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+#: What a word's hash is multiplied by at each place of a shingle, so that the order of words counts.
+_PLACES = [np.uint64(pow(int(_MIX[0]), i + 1, 2**64)) for i in range(SHINGLE_WORDS)]
+
 
 def mixed(x: np.ndarray, salt: int = 0) -> np.ndarray:
     """Well-spread 64-bit hashes of 64-bit numbers."""
@@ -86,8 +90,8 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     size = min(SHINGLE_WORDS, len(words))
     rolled = np.zeros(len(words) - size + 1, np.uint64)
     for i in range(size):
-        rolled = mixed(rolled + found[i:len(words) - size + 1 + i])
-    ordered = np.sort(rolled)
+        rolled += _PLACES[i] * found[i:len(words) - size + 1 + i]
+    ordered = np.sort(mixed(rolled))
     first = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     return ordered[first], np.diff(np.r_[first, len(ordered)])
 
@@ -164,38 +168,41 @@ def count_shingles(documents: DataFrame) -> ShingleWeights:
 _BORROW = np.array([np.r_[i, np.random.default_rng(i).permutation(np.delete(np.arange(BINS), i))] for i in range(BINS)])
 
 
-def sketch(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One sampled shingle for each bin, as a hash of the shingle and its weight level.
+def sketches(found: np.ndarray, weights: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """Two sketches for each text: of its weighted shingles and of the plain set, one for each measure of ``similarity``.
 
-    A shingle belongs to one bin, where the samples are improved consistent
-    weighted samples; an empty bin takes the pick of another one."""
+    ``owner`` is the text (from 0) of each shingle; every text has one at least. A
+    sketch holds one sampled shingle for each bin, as a hash of the shingle and
+    its weight level. A shingle belongs to one bin, where the samples are improved
+    consistent weighted samples; an empty bin takes the pick of another one."""
     r = -np.log(_uniform(found, 1) * _uniform(found, 2))
-    c = -np.log(_uniform(found, 3) * _uniform(found, 4))
+    c = np.log(-np.log(_uniform(found, 3) * _uniform(found, 4)))
     beta = _uniform(found, 5)
-    level = np.floor(np.log(weights) / r + beta)
-    rank = np.log(c) - r * (level - beta) - r
-    order, bins = np.argsort(-rank, kind="stable"), (mixed(found, 6) % np.uint64(BINS)).astype(np.int64)
-    picked = np.full(BINS, -1)
-    picked[bins[order]] = order  # the last one written to a bin has the lowest rank
-    picked = picked[_BORROW[np.arange(BINS), (picked >= 0)[_BORROW].argmax(axis=1)]]
-    return mixed(found[picked] ^ mixed(level[picked].astype(np.int64).view(np.uint64), 7), 8)
+    place, made = owner * BINS + (mixed(found, 6) % np.uint64(BINS)).astype(np.int64), []
+    for size in (np.log(weights), np.zeros(len(found))):
+        level = np.floor(size / r + beta)
+        rank = c - r * (level - beta) - r
+        least = np.full(texts * BINS, np.inf)
+        np.minimum.at(least, place, rank)
+        best = np.flatnonzero(rank == least[place])
+        picked = np.full(texts * BINS, -1)
+        picked[place[best]] = best
+        picked = picked.reshape(texts, BINS)
+        lender = _BORROW[np.arange(BINS), (picked >= 0)[:, _BORROW].argmax(axis=2)]
+        picked = np.take_along_axis(picked, lender, axis=1)
+        made.append(mixed(found[picked] ^ mixed(level[picked].astype(np.int64).view(np.uint64), 7), 8))
+    return np.stack(made, axis=1)
 
 
 def bands(picks: np.ndarray) -> np.ndarray:
-    """A key for each band of picks."""
+    """A key for each band of the picks on the last axis."""
     keys = np.arange(BINS // BAND_ROWS, dtype=np.uint64)
-    for column in picks.reshape(-1, BAND_ROWS).T:
-        keys = mixed(keys + column)
+    rows = picks.reshape(*picks.shape[:-1], -1, BAND_ROWS)
+    for i in range(BAND_ROWS):
+        keys = mixed(keys + rows[..., i])
     return keys.view(np.int64)
 
 
-def both_sketches(found: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The sketch of the weighted shingles and that of the plain set, one for each measure of ``similarity``.
-    They are the same for a text whose shingles all weigh 1."""
-    weighted = sketch(found, weights)
-    return np.stack([weighted, weighted if (weights == 1).all() else sketch(found, np.ones(len(found)))])
-
-
 def agreement(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """In how many bins the codes of ``x`` (rows) and ``y`` (columns) agree, by the measure that finds them more alike."""
     x, y = (np.ascontiguousarray(codes.reshape(-1, 2, BINS).transpose(2, 1, 0)) for codes in (x, y))
@@ -255,19 +262,33 @@ def _sketches(documents: DataFrame, weights) -> DataFrame:
 
     The bands of both sketches share their keys, so a text with equal sketches has each band once."""
 
+    def of_group(group: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list, list]:
+        filled = [i for i, found in enumerate(group) if len(found)]
+        keys, codes = [[]] * len(group), [b""] * len(group)
+        if filled:
+            found = np.concatenate(group)
+            owner = np.repeat(np.arange(len(filled)), [len(group[i]) for i in filled])
+            picks = sketches(found, np.concatenate(counts) * weights.value.of(found), owner, len(filled))
+            for i, own, packed in zip(filled, bands(picks).reshape(len(filled), -1), picks.astype(np.uint8)):
+                keys[i], codes[i] = own, packed.tobytes()
+        return keys, codes
+
     @F.arrow_udf("bands array<long>, codes binary")
     def sketched(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            keys, codes = [], []
-            for text in texts_of(column):
-                found, counts = shingles(text)
-                picks = both_sketches(found, counts * weights.value.of(found)) if len(found) else None
-                keys.append([] if picks is None else np.unique(np.r_[bands(picks[0]), bands(picks[1])]))
-                codes.append(b"" if picks is None else picks.astype(np.uint8).tobytes())
+            keys, codes, group, size = [], [], [], 0
+            texts = texts_of(column)
+            for i, text in enumerate(texts, 1):
+                group.append(shingles(text))
+                size += len(group[-1][0])
+                if size >= SKETCHED_SHINGLES or i == len(texts):
+                    made = of_group(*map(list, zip(*group)))
+                    keys, codes, group, size = keys + made[0], codes + made[1], [], 0
             yield pa.StructArray.from_arrays([pa.array(keys, pa.list_(pa.int64())), pa.array(codes, pa.binary())],
                                              ["bands", "codes"])
 
-    return documents.select("doc_id", _node(F.col("text")).alias("node"), sketched("text").alias("made"))
+    made = documents.select("doc_id", _node(F.col("text")).alias("node"), sketched("text").alias("made"))
+    return made.select("doc_id", "node", F.array_distinct("made.bands").alias("bands"), "made.codes")
 
 
 def _node(text):
@@ -494,7 +515,7 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     bound_batches(spark)
     documents = documents.select("doc_id", "text")
     weights = spark.sparkContext.broadcast(count_shingles(documents))
-    rows = _sketches(documents, weights).select("doc_id", "node", "made.*").checkpoint()
+    rows = _sketches(documents, weights).checkpoint()
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"),
                                      F.first("codes").alias("codes"))
     nodes = nodes.checkpoint()
