@@ -26,7 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.cursors import cursor_literal
-from reelsync.session import broadcast_if_small
 
 
 def changed_since(df: DataFrame, cursor_text: str, column: str = "modified") -> DataFrame:
@@ -47,14 +46,13 @@ def films_of_changed_genres(films: DataFrame, links: DataFrame, genres: DataFram
     """``(fid, created, modified, oldest)``: existing films linked to a changed genre.
 
     ``created``/``modified`` are the earliest created and latest modified of
-    the changed genres linked to the film, ``oldest`` their earliest modified. The changed genres are broadcast
-    after a size check; one popular genre may reach a large share of films,
-    which the partial aggregation by film absorbs.
+    the changed genres linked to the film, ``oldest`` their earliest modified. One popular genre may
+    reach a large share of films, which the partial aggregation by film absorbs.
     """
     changed = changed_since(genres, cursor_text).where(F.col("gid").isNotNull()) \
         .select("gid", "created", "modified")
     reached = (links.where(F.col("fid").isNotNull()).select("fid", "gid")
-               .join(broadcast_if_small(changed), "gid", "inner")
+               .join(changed, "gid", "inner")
                .groupBy("fid")
                .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
                     F.min("modified").alias("oldest")))
@@ -70,7 +68,7 @@ def films_of_changed_persons(films: DataFrame, credits: DataFrame, persons: Data
     changed = changed_since(persons, cursor_text).where(F.col("pid").isNotNull()) \
         .select("pid", "created", "modified")
     reached = (credits.where(F.col("fid").isNotNull()).select("fid", "pid")
-               .join(broadcast_if_small(changed), "pid", "inner")
+               .join(changed, "pid", "inner")
                .groupBy("fid")
                .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
                     F.min("modified").alias("oldest")))

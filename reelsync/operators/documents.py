@@ -27,7 +27,6 @@ from reelsync import schemas
 from reelsync.functions.ids import canonical_uuid
 from reelsync.functions.nesting import collect_refs, names_of, or_empty_refs, ref
 from reelsync.operators.validation import output_id
-from reelsync.session import broadcast_if_small
 
 # Credit roles that reach a movie document; matched exactly (case and spaces count).
 CAST_ROLES = ("actor", "writer", "director")
@@ -48,20 +47,20 @@ def cast_refs(credits: DataFrame, persons: DataFrame) -> DataFrame:
     """``(fid, kind, ref)`` rows for cast credits of existing persons.
 
     ``credits`` has ``fid, pid, role``; ``persons`` has ``pid, full_name``.
-    Only the exact roles of ``CAST_ROLES`` are kept. The person side is
-    broadcast when small; otherwise a shuffle join whose skewed partitions
-    (a person on a large share of credits) adaptive execution splits.
+    Only the exact roles of ``CAST_ROLES`` are kept. No hint: adaptive
+    execution broadcasts a person side that turns out small, and splits the
+    skewed partitions of a shuffle join (a person on a large share of credits).
     """
     cast = credits.where(F.col("role").isin(*CAST_ROLES) & F.col("fid").isNotNull()
                          & F.col("pid").isNotNull()).select("fid", "pid", "role")
-    people = broadcast_if_small(persons.where(F.col("pid").isNotNull()).select("pid", "full_name"))
+    people = persons.where(F.col("pid").isNotNull()).select("pid", "full_name")
     return cast.join(people, "pid", "inner").select(
         "fid", F.col("role").alias("kind"), ref("pid", "full_name").alias("ref"))
 
 
 def genre_refs(links: DataFrame, genres: DataFrame) -> DataFrame:
     """``(fid, 'genre', ref)`` rows for links to existing genres."""
-    g = broadcast_if_small(genres.where(F.col("gid").isNotNull()).select("gid", "name"))
+    g = genres.where(F.col("gid").isNotNull()).select("gid", "name")
     return (links.where(F.col("fid").isNotNull() & F.col("gid").isNotNull())
             .select("fid", "gid")
             .join(g, "gid", "inner")

@@ -362,9 +362,10 @@ def sync_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
         first = F.col("oldest") if "oldest" in sel.columns else F.col("change_time")
         p = sel.select(F.lit(feed).alias("feed"), "key", "change_time", first.alias("first"))
         parts = p if parts is None else parts.unionByName(p)
-    stats = parts.groupBy("feed").agg(F.countDistinct("key").alias("pending"),
-                                      F.min("first").alias("oldest"),
-                                      F.max("change_time").alias("newest"))
+    # Counted in two steps, which spreads the keys of one large feed.
+    keys = parts.groupBy("feed", "key").agg(F.min("first").alias("first"), F.max("change_time").alias("last"))
+    stats = keys.groupBy("feed").agg(F.count("key").alias("pending"), F.min("first").alias("oldest"),
+                                     F.max("last").alias("newest"))
     olds = spark.createDataFrame(list(old.items()), "feed string, t string") \
         .select("feed", F.col("t").cast("timestamp").alias("cursor"))
     return (olds.join(F.broadcast(stats), "feed", "left")
