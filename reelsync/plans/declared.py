@@ -23,6 +23,10 @@ from reelsync.plans.sync import _target
 from reelsync.session import prepare
 
 
+#: Links that one task folds into documents, about. It bounds the memory of a task, however large the tables are.
+LINKS_PER_TASK = 500_000
+
+
 @dataclass(frozen=True)
 class Reference:
     """An array field of ``{name: column}`` structs from the rows of ``table`` that a link table leads to."""
@@ -75,8 +79,8 @@ def entity_documents(entity: Entity, records: DataFrame, tables: Callable[[str],
     """The documents of valid records, with all of their references.
 
     References that share a link table are found in one pass over it. Only links
-    of the given records are moved, each pair of keys once, and every document is
-    put together where its key lies. Arrays are distinct and sorted by their
+    of the given records are joined to references. They are then dealt by document to as many tasks as
+    their number asks for, and folded there. Arrays are distinct and sorted by their
     first field; a null key, or one that names no row, matches nothing.
     """
     def keyed(column: str) -> Column:
@@ -88,8 +92,9 @@ def entity_documents(entity: Entity, records: DataFrame, tables: Callable[[str],
         together.setdefault((reference.link_table, reference.link_root), []).append(reference)
     for (link_table, link_root), references in together.items():
         wanted = [keyed(reference.link_key).alias(f"key{i}") for i, reference in enumerate(references)]
+        tasks = 1 + tables(link_table).count() // LINKS_PER_TASK
         links = (tables(link_table).select(keyed(link_root).alias("id"), *wanted)
-                 .join(records.select("id"), "id", "left_semi").distinct())
+                 .join(records.select("id"), "id", "left_semi"))
         for i, reference in enumerate(references):
             row = F.struct(*[F.col(column).alias(name) for name, column in reference.fields.items()])
             if entity.uuid_keys:  # shown as they are matched
@@ -97,7 +102,7 @@ def entity_documents(entity: Entity, records: DataFrame, tables: Callable[[str],
                                  for name, column in reference.fields.items()])
             rows = tables(reference.table).select(keyed(reference.key).alias(f"key{i}"), row.alias(reference.name))
             links = links.join(rows.where(F.col(f"key{i}").isNotNull()), f"key{i}", "left")
-        folded = links.groupBy("id").agg(*[F.sort_array(F.collect_set(r.name)).alias(r.name) for r in references])
+        folded = links.repartition(tasks, "id").groupBy("id").agg(*[F.sort_array(F.collect_set(r.name)).alias(r.name) for r in references])
         documents = documents.join(folded, "id", "left")
     return documents.select("id", *entity.fields, *[F.coalesce(r.name, F.array()).alias(r.name) for r in entity.references])
 

@@ -63,3 +63,15 @@ def test_only_changed_records_reach_the_scan(spark, small_dir):
     root = spark.read.parquet(f"{small_dir}/orders.parquet")
     plan = declared.changed_records(declared.ORDERS, root, "1996-01-01 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(o_orderdate" in plan
+
+
+def test_links_are_folded_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    from reelsync.plans import declared
+    monkeypatch.setattr(declared, "LINKS_PER_TASK", 10)
+    tables = {"lineitem": spark.range(60).selectExpr("id % 7 l_orderkey", "id % 5 l_partkey", "id % 3 l_suppkey"),
+              "part": spark.range(5).selectExpr("id p_partkey", "concat('part ', id) p_name"),
+              "supplier": spark.range(3).selectExpr("id s_suppkey", "concat('supplier ', id) s_name")}
+    records = spark.range(7).selectExpr("id", "named_struct('o_orderstatus', 'O', 'o_totalprice', 1.0D) record")
+    found = declared.entity_documents(declared.ORDERS, records, tables.__getitem__)
+    assert "hashpartitioning(id" in (plan := found._jdf.queryExecution().toString()) and ", 7), REPARTITION_BY_NUM" in plan
+    assert {(len(row.parts), len(row.suppliers)) for row in found.collect()} == {(5, 3)}
