@@ -32,3 +32,18 @@ def test_stream_equals_batch_and_survives_restart(spark, tmp_path):
     keys = {r["id"]: r["last_change"] for r in
             streaming.stream_affected_film_keys(spark, src, pattern, str(tmp_path / "k")).collect()}
     assert keys == {uid("f", 1): t0, uid("f", 2): t0, uid("f", 3): t0}
+
+
+def test_many_events_of_one_person_reach_its_films_once(spark, tmp_path, monkeypatch):
+    src = write_catalog(spark, str(tmp_path / "src"))
+    # Made-up change notifications of one person, in two files.
+    for part in range(2):
+        _events(spark, str(tmp_path / "events"), [(part * 30 + i, "person", uid("p", 2), "update", ts(f"2021-03-{i + 1:02} 00:00:00"),
+                                                   ts("2021-04-01 00:00:00")) for i in range(20 - part)], part)
+    joined, films = [], streaming.affected_films
+    monkeypatch.setattr(streaming, "affected_films",
+                        lambda kv, events: (joined.append(None if events.isStreaming else events.count()), films(kv, events))[1])
+    for pattern in ("part0", "part*"):  # the second run repeats nothing and finds only older changes
+        got = streaming.stream_affected_film_keys(spark, src, str(tmp_path / "events" / pattern), str(tmp_path / pattern[:5]))
+        assert {r.last_change for r in got.collect()} == {ts("2021-03-20 00:00:00")}
+    assert joined == [1, 1]
