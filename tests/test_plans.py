@@ -38,3 +38,19 @@ def test_feed_plans_have_no_cartesian_product_or_python(spark, small_dir):
 
 def test_data_dir_is_configured():
     assert os.path.isdir(os.environ["TEST_DATA_DIR"])
+
+
+def test_films_of_many_keys_are_filtered_where_they_are_put_together(spark, tmp_path, monkeypatch):
+    from catalog_fixture import uid, write_catalog
+    from reelsync.plans import feeds
+    from reelsync.session import prepare
+    from reelsync.sources.tables import load_catalog
+    kv = feeds.Keyed.of(load_catalog(prepare(spark), write_catalog(spark, str(tmp_path / "src"))))
+    keys = spark.createDataFrame([(uid("f", 1),), (uid("f", 2),), (uid("f", 99),)], "key string")
+    few, few_rejects = feeds.documents_of(kv, "movies", keys)
+    monkeypatch.setattr(feeds, "MOST_BROADCAST_KEYS", 0)
+    many, many_rejects = feeds.documents_of(kv, "movies", keys)
+    assert "LeftSemi" not in many._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) and {r.id for r in many.collect()} <= {uid("f", 1), uid("f", 2)}
+    assert sorted(map(str, many_rejects.collect())) == sorted(map(str, few_rejects.collect()))
+    assert many.schema.simpleString() == few.schema.simpleString() and many.count() > 0

@@ -48,3 +48,18 @@ def test_sharded_batches_are_bounded_and_ordered(spark):
         rows = sorted((r for r in out if r["shard"] == shard), key=lambda r: r["position"])
         assert [r["position"] for r in rows] == list(range(1, len(rows) + 1))
         assert rows == sorted(rows, key=lambda r: (r["modified"], r["id"]))
+
+
+def test_a_large_first_fill_is_split_without_moving_rows_again(spark, tmp_path, monkeypatch):
+    from reelsync.operators import store as module
+    monkeypatch.setattr(module, "BUCKET_BYTES", 2_000)
+    store, moved = CollectionStore(spark, str(tmp_path), buckets=4), []
+    write = store._write_buckets
+    monkeypatch.setattr(store, "_write_buckets", lambda *args, together=False: (moved.append(not together),
+                                                                                write(*args, together=together))[1])
+    rows = [(f"{i * 7919:08x}", f"{i * 104729 % 99991:x}") for i in range(2_000)]
+    store.ensure("c", spark.createDataFrame([], SCHEMA).schema)
+    store.upsert("c", spark.createDataFrame(rows, SCHEMA))
+    assert moved == [True, False] and store.manifest("c")["count"] % 4 == 0
+    store.upsert("c", spark.createDataFrame([(rows[5][0], "new")], SCHEMA))
+    assert dict(_rows(store.read("c"))) == {**dict(rows), rows[5][0]: "new"}
