@@ -63,3 +63,22 @@ def test_a_large_first_fill_is_split_without_moving_rows_again(spark, tmp_path,
     assert moved == [True, False] and store.manifest("c")["count"] % 4 == 0
     store.upsert("c", spark.createDataFrame([(rows[5][0], "new")], SCHEMA))
     assert dict(_rows(store.read("c"))) == {**dict(rows), rows[5][0]: "new"}
+
+
+def test_kept_rows_do_not_move_and_files_stay_few(spark, tmp_path, monkeypatch):
+    from reelsync.operators import store as module
+    monkeypatch.setattr(module, "MOST_BROADCAST_KEYS", 30)
+    monkeypatch.setattr(module, "MOST_FILES", 3)
+    store, moved = CollectionStore(spark, str(tmp_path), buckets=4), []
+    write = store._write_buckets
+    monkeypatch.setattr(store, "_write_buckets", lambda rows, key, folder, count, together=False: (
+        moved.append(not together) if "/kept" in folder else None, write(rows, key, folder, count, together))[1])
+    want = {str(i): "old" for i in range(200)}
+    store.replace("c", spark.createDataFrame(list(want.items()), SCHEMA))
+    for turn in range(6):
+        new = {str(i): f"turn {turn}" for i in range(turn, 200, 4)}
+        want |= new
+        store.upsert("c", spark.createDataFrame(list(new.items()), SCHEMA))
+        assert dict(_rows(store.read("c"))) == want and store.read("c").count() == 200
+    assert moved[0] is False and len(moved) > 6
+    assert len(store.read("c").inputFiles()) <= 4 * 8
