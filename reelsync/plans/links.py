@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsync.plans.catalog import rebuild_movies_documents, rebuild_persons_documents
-from reelsync.plans.feeds import Keyed
+from reelsync.operators import documents
+from reelsync.operators.validation import FILM_DOCUMENT_RULES, split_valid
+from reelsync.plans.catalog import rebuild_persons_documents
+from reelsync.plans.feeds import FILM_COLUMNS, Keyed
 from reelsync.plans.sync import SyncTarget
 from reelsync.plans.touched import outcomes, publish
 from reelsync.session import prepare
@@ -33,7 +35,12 @@ def link_state(kv: Keyed) -> DataFrame:
                   for field in LINKED_FIELDS[name]]
         return docs.select(F.lit(name).alias("collection"), "id", F.array_compact(F.array(*hashes)).alias("prints"))
 
-    return prints(rebuild_movies_documents(kv)[0], "movies").unionByName(prints(rebuild_persons_documents(kv)[0], "persons"))
+    # The films' own texts are no part of the state, so they need not move.
+    films = split_valid(kv.films, FILM_DOCUMENT_RULES, "movies", FILM_COLUMNS)[0]
+    bare = documents.film_payload(films).select("fid", *[F.lit(None).cast(kind).alias(name)
+                                                         for name, kind in documents.film_payload(films).dtypes if name != "fid"])
+    movies = documents.build_movies(bare, kv.credits, kv.persons, kv.links, kv.genres, restrict=False)
+    return prints(movies, "movies").unionByName(prints(rebuild_persons_documents(kv)[0], "persons"))
 
 
 def changed_fields(before: DataFrame, now: DataFrame) -> DataFrame:

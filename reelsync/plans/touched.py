@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.documents_json import JSON_OPTIONS
-from reelsync.functions.ids import is_uuid
+from reelsync.functions.ids import is_uuid, uuid_bytes, uuid_text
 from reelsync.plans.feeds import Keyed, documents_of
 from reelsync.plans.sync import SyncTarget
 
+
+def _gone(kv: Keyed, keys: DataFrame) -> DataFrame:
+    """``collection, id`` of the keys that no source row has, or that are no UUIDs. Only ids move."""
+    known = reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("collection"), uuid_bytes(key).alias("key"))
+                                           for name, rows, key in (("movies", kv.films, "fid"), ("persons", kv.persons, "pid"),
+                                                                   ("genres", kv.genres, "gid"))))
+    usable = F.coalesce(is_uuid("id"), F.lit(False))
+    missing = keys.where(usable).select("collection", uuid_bytes("id").alias("key")).join(known, ["collection", "key"], "left_anti")
+    return missing.select("collection", uuid_text("key").alias("id")).unionByName(keys.where(~usable).select("collection", "id"))
+
+
 def outcomes(kv: Keyed, keys: DataFrame) -> DataFrame:
     """``collection, id, outcome, reasons, record, document`` for distinct keys (``collection, id``).
 
@@ -26,17 +37,16 @@ def outcomes(kv: Keyed, keys: DataFrame) -> DataFrame:
     id is no UUID; ``rejected`` if the row is invalid; else ``written``. ``document``
     is the JSON text.
     """
-    made, refused = [], []
+    none, no_text = F.array().cast("array<string>"), F.lit(None).cast("string")
+    found = [_gone(kv, keys).select("collection", "id", F.lit("gone").alias("outcome"), none.alias("reasons"),
+                                    no_text.alias("record"), no_text.alias("document"))]
     for name, schema in schemas.DOCUMENT_SCHEMAS.items():
         docs, rejects = documents_of(kv, name, keys.where((F.col("collection") == name) & is_uuid("id")).select(F.col("id").alias("key")))
-        made.append(docs.select(F.lit(name).alias("collection"), "id", F.lit(None).cast("array<string>").alias("reasons"),
-                                F.lit(None).cast("string").alias("record"),
-                                F.to_json(F.struct(*schema.names), JSON_OPTIONS).alias("document")))
-        refused.append(rejects.withColumn("document", F.lit(None).cast("string")))
-    found = reduce(DataFrame.unionByName, made + refused)
-    return (keys.join(found, ["collection", "id"], "left")
-            .select("collection", "id", F.when(F.col("document").isNotNull(), "written").when(F.col("reasons").isNotNull(), "rejected")
-                    .otherwise("gone").alias("outcome"), F.coalesce("reasons", F.array()).alias("reasons"), "record", "document"))
+        found.append(docs.select(F.lit(name).alias("collection"), "id", F.lit("written").alias("outcome"), none.alias("reasons"),
+                                 no_text.alias("record"), F.to_json(F.struct(*schema.names), JSON_OPTIONS).alias("document")))
+        found.append(rejects.select("collection", "id", F.lit("rejected").alias("outcome"), "reasons", "record",
+                                    no_text.alias("document")))
+    return reduce(DataFrame.unionByName, found)
 
 
 def publish(target: SyncTarget, found: DataFrame, delete: bool = False, tag: str | None = None, before_write=None) -> None:

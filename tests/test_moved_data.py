@@ -31,3 +31,11 @@ def test_changed_only_films_are_built_once_by_the_last_feed(spark, kv):
     assert found == {uid("f", 1): (["Ann Lee"], [], ["Bob Ray"], ["Action", "Drama"]),
                      uid("f", 2): (["Bob Ray"], [], [], ["Drama"]), uid("f", 3): ([], [], [], [])}
     assert _plan(docs).count("Aggregate") == 1
+
+
+def test_outcomes_do_not_move_documents(spark, kv):
+    keys = spark.createDataFrame([("movies", uid("f", 1)), ("persons", uid("p", 9)), ("genres", "n/a")], "collection string, id string")
+    found = touched.outcomes(kv, keys)
+    assert {(r.collection, r.id): r.outcome for r in found.collect()} == {
+        ("movies", uid("f", 1)): "written", ("persons", uid("p", 9)): "gone", ("genres", "n/a"): "gone"}
+    assert _plan(found).startswith("Union")
