@@ -39,3 +39,11 @@ def test_outcomes_do_not_move_documents(spark, kv):
     assert {(r.collection, r.id): r.outcome for r in found.collect()} == {
         ("movies", uid("f", 1)): "written", ("persons", uid("p", 9)): "gone", ("genres", "n/a"): "gone"}
     assert _plan(found).startswith("Union")
+
+
+def test_films_reached_by_several_events_come_once(spark, kv):
+    events = [(i, kind, key, "update", ts(f"2021-02-0{i} 00:00:00"), C) for i, (kind, key) in enumerate(
+        [("film_work", uid("f", 1)), ("person", PERSONS[0][0]), ("genre", uid("g", 2))], 1)]
+    found = affected_films(kv, spark.createDataFrame(events, schemas.CHANGE_EVENT))
+    assert sorted((r.fid, r.modified) for r in found.collect()) == [
+        (uid("f", 1), ts("2021-02-03 00:00:00")), (uid("f", 2), ts("2021-02-03 00:00:00"))]
