@@ -41,6 +41,13 @@ def test_outcomes_do_not_move_documents(spark, kv):
     assert _plan(found).startswith("Union")
 
 
+def test_terms_are_counted_where_their_texts_are(spark):
+    rows = [("movies", "title", "a", "The wars"), ("movies", "title", "a", "War, war"), ("movies", "title", "b", "of the")]
+    terms = text.term_rows(spark.createDataFrame(rows, "collection string, field string, id string, value string"))
+    assert [tuple(r) for r in terms.collect()] == [("movies", "title", "war", "a", 3)]
+    assert _plan(terms).count("Aggregate") == 1
+
+
 def test_films_reached_by_several_events_come_once(spark, kv):
     events = [(i, kind, key, "update", ts(f"2021-02-0{i} 00:00:00"), C) for i, (kind, key) in enumerate(
         [("film_work", uid("f", 1)), ("person", PERSONS[0][0]), ("genre", uid("g", 2))], 1)]
