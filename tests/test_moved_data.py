@@ -48,6 +48,17 @@ def test_terms_are_counted_where_their_texts_are(spark):
     assert _plan(terms).count("Aggregate") == 1
 
 
+def test_a_large_collection_is_written_once(spark, tmp_path, monkeypatch):
+    rows = [(f"{i * 7919:08x}", f"{i * 104729 % 99991:x}") for i in range(2_000)]
+    spark.createDataFrame(rows, "id string, v string").coalesce(1).write.parquet(str(tmp_path / "source rows"))
+    monkeypatch.setattr(stores, "BUCKET_BYTES", 2_000)
+    store, writes = stores.CollectionStore(spark, str(tmp_path / "c"), buckets=4), []
+    write = store._write_buckets
+    monkeypatch.setattr(store, "_write_buckets", lambda *args, **more: (writes.append(args[2]), write(*args, **more))[1])
+    store.replace("c", spark.read.parquet(str(tmp_path / "source rows")))
+    assert len(writes) == 1 and store.manifest("c")["count"] > 4 and sorted(map(tuple, store.read("c").collect())) == sorted(rows)
+
+
 def test_films_reached_by_several_events_come_once(spark, kv):
     events = [(i, kind, key, "update", ts(f"2021-02-0{i} 00:00:00"), C) for i, (kind, key) in enumerate(
         [("film_work", uid("f", 1)), ("person", PERSONS[0][0]), ("genre", uid("g", 2))], 1)]
