@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsync.functions.cursors import cursor_literal
+from reelsync.functions.ids import uuid_bytes, uuid_text
 
 
 def changed_since(df: DataFrame, cursor_text: str, column: str = "modified") -> DataFrame:
@@ -36,9 +37,19 @@ def changed_since(df: DataFrame, cursor_text: str, column: str = "modified") ->
     return df.where(F.col(column) > cursor_literal(cursor_text))
 
 
-def films_reached(films: DataFrame, reached: DataFrame) -> DataFrame:
-    """Keep rows of ``reached`` (keyed by ``fid``) whose film exists."""
-    return reached.join(films.select("fid").where(F.col("fid").isNotNull()), "fid", "left_semi")
+def _films_of(films: DataFrame, links: DataFrame, changed: DataFrame, key: str) -> DataFrame:
+    """``(fid, created, modified, oldest)``: existing films with a link to a ``changed`` row, and the rows' time bounds.
+
+    Ids move as bytes.
+    """
+    changed = changed.where(F.col(key).isNotNull()).select(uuid_bytes(key).alias(key), "created", "modified")
+    reached = (links.where(F.col("fid").isNotNull()).select(uuid_bytes("fid").alias("fid"), uuid_bytes(key).alias(key))
+               .join(changed, key, "inner")
+               .groupBy("fid")
+               .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
+                    F.min("modified").alias("oldest")))
+    existing = films.where(F.col("fid").isNotNull()).select(uuid_bytes("fid").alias("fid"))
+    return reached.join(existing, "fid", "left_semi").withColumn("fid", uuid_text("fid"))
 
 
 def films_of_changed_genres(films: DataFrame, links: DataFrame, genres: DataFrame,
@@ -49,14 +60,7 @@ def films_of_changed_genres(films: DataFrame, links: DataFrame, genres: DataFram
     the changed genres linked to the film, ``oldest`` their earliest modified. One popular genre may
     reach a large share of films, which the partial aggregation by film absorbs.
     """
-    changed = changed_since(genres, cursor_text).where(F.col("gid").isNotNull()) \
-        .select("gid", "created", "modified")
-    reached = (links.where(F.col("fid").isNotNull()).select("fid", "gid")
-               .join(changed, "gid", "inner")
-               .groupBy("fid")
-               .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
-                    F.min("modified").alias("oldest")))
-    return films_reached(films, reached)
+    return _films_of(films, links, changed_since(genres, cursor_text), "gid")
 
 
 def films_of_changed_persons(films: DataFrame, credits: DataFrame, persons: DataFrame,
@@ -65,14 +69,7 @@ def films_of_changed_persons(films: DataFrame, credits: DataFrame, persons: Data
 
     Any role counts, including odd or null roles; repeated credits do not matter.
     """
-    changed = changed_since(persons, cursor_text).where(F.col("pid").isNotNull()) \
-        .select("pid", "created", "modified")
-    reached = (credits.where(F.col("fid").isNotNull()).select("fid", "pid")
-               .join(changed, "pid", "inner")
-               .groupBy("fid")
-               .agg(F.min("created").alias("created"), F.max("modified").alias("modified"),
-                    F.min("modified").alias("oldest")))
-    return films_reached(films, reached)
+    return _films_of(films, credits, changed_since(persons, cursor_text), "pid")
 
 
 def latest_link_time(persons: DataFrame, credits: DataFrame) -> DataFrame:

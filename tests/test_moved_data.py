@@ -65,3 +65,9 @@ def test_films_reached_by_several_events_come_once(spark, kv):
     found = affected_films(kv, spark.createDataFrame(events, schemas.CHANGE_EVENT))
     assert sorted((r.fid, r.modified) for r in found.collect()) == [
         (uid("f", 1), ts("2021-02-03 00:00:00")), (uid("f", 2), ts("2021-02-03 00:00:00"))]
+
+
+def test_films_of_changed_persons_are_found_by_bytes(kv):
+    found = changes.films_of_changed_persons(kv.films, kv.credits, kv.persons, "2021-01-03 12:00:00")
+    assert [(r.fid, r.modified) for r in found.collect()] == [(uid("f", 2), ts("2021-01-04 00:00:00"))]
+    assert "unhex" in _plan(found)
