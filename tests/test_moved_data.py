@@ -1,13 +1,14 @@
 """Jobs over large tables move ids and texts once, with the right results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_fixture import C, PERSONS, ts, uid, write_catalog
 from reelsync import schemas
-from reelsync.operators import changes, text
+from reelsync.operators import changes, documents, text
 from reelsync.operators import store as stores
 from reelsync.plans import touched
-from reelsync.plans.feeds import Keyed, merge_film_feeds_changed_only
+from reelsync.plans.feeds import Keyed, documents_of, merge_film_feeds_changed_only
 from reelsync.session import prepare
 from reelsync.sources.tables import load_catalog
 from reelsync.streaming.sync import affected_films
@@ -71,3 +72,21 @@ def test_films_of_changed_persons_are_found_by_bytes(kv):
     found = changes.films_of_changed_persons(kv.films, kv.credits, kv.persons, "2021-01-03 12:00:00")
     assert [(r.fid, r.modified) for r in found.collect()] == [(uid("f", 2), ts("2021-01-04 00:00:00"))]
     assert "unhex" in _plan(found)
+
+
+def test_films_are_put_together_where_their_bucket_is_written(spark, kv, tmp_path, monkeypatch):
+    store, moved = stores.CollectionStore(spark, str(tmp_path / "c")), []
+    write = store._write_buckets
+    monkeypatch.setattr(store, "_write_buckets", lambda *args, **more: (moved.append(not more.get("together")), write(*args, **more))[1])
+    keys = kv.films.select(F.col("fid").alias("key"))
+    for name, wanted in (("movies", keys), ("persons", kv.persons.select(F.col("pid").alias("key")))):
+        store.ensure(name, schemas.DOCUMENT_SCHEMAS[name])
+        for _ in range(2):  # the first fill, and an upsert into a filled collection
+            buckets = kv.buckets_in(store, name)
+            docs = documents_of(kv, name, wanted, buckets=buckets)[0]
+            version = store.upsert(name, docs, placed=buckets)
+            plain = documents_of(kv, name, wanted)[0]
+            assert sorted(map(str, store.read(name).collect())) == sorted(map(str, plain.collect()))
+            for folder in [p for paths in store.manifest(name, version)["buckets"].values() for p in paths]:
+                assert len(spark.read.parquet(f"{store.root}/{folder}").inputFiles()) <= documents.BUCKET_PARTS
+    assert moved and not any(moved)
\ No newline at end of file
