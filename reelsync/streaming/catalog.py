@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.documents_json import document_json
-from reelsync.functions.ids import canonical_uuid
+from reelsync.functions.ids import canonical_uuid, uuid_bytes, uuid_text
 from reelsync.operators.store import read_small_file
 from reelsync.plans.feeds import Keyed
 from reelsync.plans.sync import SyncTarget
@@ -41,11 +41,11 @@ def touched_documents(kv: Keyed, events: DataFrame) -> DataFrame:
                          .alias("collection"), F.col("key").alias("id")).where("collection is not null")
 
     def films(entity: str, links: DataFrame, key: str) -> DataFrame:
-        wanted = changed.where(F.col("entity") == entity).select(F.col("key").alias(key))
-        return links.select("fid", key).join(wanted, key, "left_semi").select("fid")
+        wanted = changed.where(F.col("entity") == entity).select(uuid_bytes("key").alias(key))
+        return links.select(uuid_bytes("fid").alias("fid"), uuid_bytes(key).alias(key)).join(wanted, key, "left_semi").select("fid")
 
     linked = films("person", kv.credits, "pid").unionByName(films("genre", kv.links, "gid")).distinct()
-    existing = linked.join(kv.films.select("fid"), "fid", "left_semi")
+    existing = linked.join(kv.films.select(uuid_bytes("fid").alias("fid")), "fid", "left_semi").select(uuid_text("fid").alias("fid"))
     return own.unionByName(existing.select(F.lit("movies").alias("collection"), F.col("fid").alias("id"))).distinct()
 
 
@@ -69,8 +69,9 @@ def stream_sync_catalog(spark: SparkSession, source_dir: str, events: str | None
         stream = json.loads(read_small_file(spark, f"{checkpoint}/metadata"))["id"].replace("-", "")
         tag = f"{stream}.{number}"
         kv = Keyed.of(load_catalog(spark, source_dir))
-        found = outcomes(kv, touched_documents(kv, batch).checkpoint()).checkpoint()
-        publish(t, found, delete=True, tag=tag, before_write=before_write)
+        buckets = {name: kv.buckets_in(t.store, name) for name in schemas.COLLECTIONS}
+        found = outcomes(kv, touched_documents(kv, batch).checkpoint(), buckets).checkpoint()
+        publish(t, found, delete=True, tag=tag, before_write=before_write, buckets=buckets)
         t.store.upsert("touched", found.select(
             F.concat_ws("/", "collection", "id").alias("key"), "collection", "id",
             F.when(F.col("outcome") == "gone", "deleted").otherwise(F.col("outcome")).alias("outcome")),

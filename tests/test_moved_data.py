@@ -9,6 +9,7 @@ from reelsync.operators import changes, documents, text
 from reelsync.operators import store as stores
 from reelsync.plans import touched
 from reelsync.plans.feeds import Keyed, documents_of, merge_film_feeds_changed_only
+from reelsync.plans.sync import SyncTarget
 from reelsync.session import prepare
 from reelsync.sources.tables import load_catalog
 from reelsync.streaming.sync import affected_films
@@ -89,4 +90,17 @@ def test_films_are_put_together_where_their_bucket_is_written(spark, kv, tmp_pat
             assert sorted(map(str, store.read(name).collect())) == sorted(map(str, plain.collect()))
             for folder in [p for paths in store.manifest(name, version)["buckets"].values() for p in paths]:
                 assert len(spark.read.parquet(f"{store.root}/{folder}").inputFiles()) <= documents.BUCKET_PARTS
-    assert moved and not any(moved)
\ No newline at end of file
+    assert moved and not any(moved)
+
+
+def test_outcomes_are_written_where_they_are(spark, kv, tmp_path, monkeypatch):
+    target, moved = SyncTarget(spark, str(tmp_path)), []
+    target.ensure_collections()
+    write = stores.CollectionStore._write_buckets
+    monkeypatch.setattr(stores.CollectionStore, "_write_buckets", lambda *args, **more: (
+        moved.append((args[3].rsplit("/collections/")[1].split("/")[0], not more.get("together"))), write(*args, **more))[1])
+    buckets = {name: kv.buckets_in(target.store, name) for name in schemas.COLLECTIONS}
+    keys = spark.createDataFrame([("movies", uid("f", 1)), ("movies", uid("f", 2)), ("persons", uid("p", 1))], "collection string, id string")
+    touched.publish(target, touched.outcomes(kv, keys, buckets).checkpoint(), buckets=buckets)
+    assert sorted(moved) == [("movies", False), ("persons", False)]
+    assert {r.id for r in target.store.read("movies").collect()} == {uid("f", 1), uid("f", 2)}
\ No newline at end of file
