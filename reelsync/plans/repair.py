@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelsync import schemas
 from reelsync.functions.documents_json import JSON_OPTIONS
-from reelsync.functions.ids import canonical_uuid
+from reelsync.functions.ids import canonical_uuid, uuid_bytes, uuid_text
 from reelsync.functions.stored_json import comparable_document, read_document
 from reelsync.operators.validation import GENRE_DOCUMENT_RULES, split_valid
 from reelsync.plans.catalog import rebuild_genres_documents, rebuild_movies_documents, rebuild_persons_documents
@@ -26,8 +26,8 @@ from reelsync.sources.tables import read_table
 
 def expected_collections(kv: Keyed) -> tuple[dict[str, DataFrame], DataFrame]:
     """The documents of each collection as the source gives them today, and the records that it refuses."""
-    movies, movie_rejects = rebuild_movies_documents(kv)
-    persons, person_rejects = rebuild_persons_documents(kv)
+    movies, movie_rejects = rebuild_movies_documents(kv, keyed=True)
+    persons, person_rejects = rebuild_persons_documents(kv, keyed=True)
     genre_rejects = split_valid(kv.genres, GENRE_DOCUMENT_RULES, "genres", GENRE_COLUMNS)[1]
     return ({"movies": movies, "persons": persons, "genres": rebuild_genres_documents(kv)},
             movie_rejects.unionByName(person_rejects).unionByName(genre_rejects))
@@ -40,13 +40,14 @@ def differences(stored: DataFrame, expected: DataFrame, collection: str) -> Data
     ``index`` where a document is absent, unreadable or different, and ``delete``
     where the source gives none. ``doc_id`` is the stored spelling, null if
     absent, and ``document`` the JSON text to write. Equal documents give no row.
+    ``expected`` may bring its ids as bytes in ``key``; then it does not move.
     """
     schema = schemas.DOCUMENT_SCHEMAS[collection]
-    built = expected.select(canonical_uuid("id").alias("key"), F.struct(*schema.names).alias("expected")).where("key is not null")
-    found = stored.select(canonical_uuid("doc_id").alias("key"), "doc_id", read_document(schema).alias("found"))
+    built = expected.select("key" if "key" in expected.columns else uuid_bytes(canonical_uuid("id")).alias("key"), F.struct(*schema.names).alias("expected")).where("key is not null")
+    found = stored.select(uuid_bytes(canonical_uuid("doc_id")).alias("key"), "doc_id", read_document(schema).alias("found"))
     same = F.coalesce(F.col("found") == comparable_document("expected", schema), F.lit(False))
     return (found.join(built, "key", "full_outer").where(F.col("expected").isNull() | ~same)
-            .select(F.lit(collection).alias("collection"), F.coalesce("key", "doc_id").alias("id"),
+            .select(F.lit(collection).alias("collection"), F.when(F.col("key").isNull(), F.col("doc_id")).otherwise(uuid_text("key")).alias("id"),
                     F.when(F.col("expected").isNull(), "delete").otherwise("index").alias("action"), "doc_id",
                     F.when(F.col("expected").isNotNull(), F.to_json("expected", JSON_OPTIONS)).alias("document")))
 

@@ -9,6 +9,7 @@ from reelsync.operators import changes, documents, text
 from reelsync.operators import store as stores
 from reelsync.plans import touched
 from reelsync.plans.feeds import Keyed, documents_of, merge_film_feeds_changed_only
+from reelsync.plans.repair import differences, expected_collections
 from reelsync.plans.sync import SyncTarget
 from reelsync.session import prepare
 from reelsync.sources.tables import load_catalog
@@ -75,6 +76,10 @@ def test_films_of_changed_persons_are_found_by_bytes(kv):
     assert "unhex" in _plan(found)
 
 
+def _exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
 def test_films_are_put_together_where_their_bucket_is_written(spark, kv, tmp_path, monkeypatch):
     store, moved = stores.CollectionStore(spark, str(tmp_path / "c")), []
     write = store._write_buckets
@@ -103,4 +108,17 @@ def test_outcomes_are_written_where_they_are(spark, kv, tmp_path, monkeypatch):
     keys = spark.createDataFrame([("movies", uid("f", 1)), ("movies", uid("f", 2)), ("persons", uid("p", 1))], "collection string, id string")
     touched.publish(target, touched.outcomes(kv, keys, buckets).checkpoint(), buckets=buckets)
     assert sorted(moved) == [("movies", False), ("persons", False)]
-    assert {r.id for r in target.store.read("movies").collect()} == {uid("f", 1), uid("f", 2)}
\ No newline at end of file
+    assert {r.id for r in target.store.read("movies").collect()} == {uid("f", 1), uid("f", 2)}
+
+
+def test_built_documents_stay_where_they_are_compared(spark, kv):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = spark.createDataFrame([(uid("f", 1).upper(), "{}"), ("n/a", "{}")], "doc_id string, body string")
+        built = expected_collections(kv)[0]["movies"]
+        found = differences(stored, built, "movies")
+        assert _exchanges(found) == _exchanges(built) + 1  # only stored documents move
+        assert {(r.id, r.action) for r in found.collect()} == {
+            (uid("f", 1), "index"), (uid("f", 2), "index"), (uid("f", 3), "index"), (uid("f", 4), "index"), ("n/a", "delete")}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
