@@ -122,3 +122,10 @@ def test_built_documents_stay_where_they_are_compared(spark, kv):
             (uid("f", 1), "index"), (uid("f", 2), "index"), (uid("f", 3), "index"), (uid("f", 4), "index"), ("n/a", "delete")}
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_credits_of_persons_meet_where_their_bucket_is_written(kv):
+    keys = kv.persons.select(F.col("pid").alias("key"))
+    docs, plain = (documents_of(kv, "persons", keys, buckets=buckets)[0] for buckets in (16, None))
+    assert docs._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2  # sums, then buckets
+    assert sorted(map(str, docs.collect())) == sorted(map(str, plain.collect()))
