@@ -8,9 +8,9 @@ from reelsync import schemas
 from reelsync.operators import changes, documents, text
 from reelsync.operators import store as stores
 from reelsync.plans import touched
-from reelsync.plans.feeds import Keyed, documents_of, merge_film_feeds_changed_only
+from reelsync.plans.feeds import FeedOutput, Keyed, documents_of, merge_film_feeds_changed_only
 from reelsync.plans.repair import differences, expected_collections
-from reelsync.plans.sync import SyncTarget
+from reelsync.plans.sync import SyncTarget, film_keys, saved_selection
 from reelsync.session import prepare
 from reelsync.sources.tables import load_catalog
 from reelsync.streaming.sync import affected_films
@@ -129,3 +129,17 @@ def test_credits_of_persons_meet_where_their_bucket_is_written(kv):
     docs, plain = (documents_of(kv, "persons", keys, buckets=buckets)[0] for buckets in (16, None))
     assert docs._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2  # sums, then buckets
     assert sorted(map(str, docs.collect())) == sorted(map(str, plain.collect()))
+
+
+def test_selected_keys_move_as_bytes(spark, kv, monkeypatch):
+    plans = []
+    monkeypatch.setattr(type(kv.films), "checkpoint", lambda df: (plans.append(_plan(df)), df)[1])
+    picked = kv.films.select(F.lit("filmwork_fw").alias("feed"), F.col("fid").alias("key"))
+    assert {r.key for r in film_keys(picked.union(picked)).collect()} == {uid("f", n) for n in range(1, 5)}
+    assert "unhex" in plans[0]
+    genres = spark.createDataFrame([("n/a", C), ("n/a", C), (uid("g", 1), C)], "key string, change_time timestamp")
+    films = picked.select("key", F.lit(C).alias("change_time"))
+    outs = {feed: FeedOutput(feed, "", rows, None, None) for feed, rows in (("genre", genres), ("filmwork_fw", films))}
+    keys, table = saved_selection(spark, outs, dict.fromkeys(outs, "2019-01-01 00:00:00"))
+    assert {r.key for r in keys.where("feed = 'genre'").collect()} == {"n/a", uid("g", 1)}
+    assert {r.feed: r.selected for r in table.collect()} == {"genre": 2, "filmwork_fw": 4}
