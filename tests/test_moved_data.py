@@ -143,3 +143,10 @@ def test_selected_keys_move_as_bytes(spark, kv, monkeypatch):
     keys, table = saved_selection(spark, outs, dict.fromkeys(outs, "2019-01-01 00:00:00"))
     assert {r.key for r in keys.where("feed = 'genre'").collect()} == {"n/a", uid("g", 1)}
     assert {r.feed: r.selected for r in table.collect()} == {"genre": 2, "filmwork_fw": 4}
+
+
+def test_collections_take_little_room(spark, tmp_path):
+    rows = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    store = stores.CollectionStore(spark, str(tmp_path / "c"), buckets=1)
+    store.replace("c", rows)
+    assert store._fs.size(f"{store.root}/c") < 20_000 * 24  # ids of 32 random digits
